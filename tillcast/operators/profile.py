@@ -134,7 +134,7 @@ def exact_quantiles(panel: DataFrame, cols, qs=QUARTILES, partitions: int | None
         .crossJoin(spark.createDataFrame([(float(q),) for q in qs], "q double"))
         .withColumn("pos", F.col("q") * (F.col("n") - 1))
         .select(
-            "ci",
+            F.col("ci").alias("qci"),
             "q",
             "pos",
             F.explode(F.array(F.floor("pos"), F.ceil("pos"))).alias("r"),
@@ -143,8 +143,8 @@ def exact_quantiles(panel: DataFrame, cols, qs=QUARTILES, partitions: int | None
     )
     hits = intervals.join(
         F.broadcast(needed),
-        (intervals.ci == needed.ci) & (needed.r >= intervals.lo) & (needed.r < intervals.lo + intervals.cnt),
-    ).select(needed.ci, "q", "pos", "r", "v")
+        (F.col("ci") == F.col("qci")) & (F.col("r") >= F.col("lo")) & (F.col("r") < F.col("lo") + F.col("cnt")),
+    ).select("ci", "q", "pos", "r", "v")
     return hits.groupBy("ci", "q").agg(
         F.min(F.struct("r", "v")).alias("_a"), F.max(F.struct("r", "v")).alias("_b"), F.first("pos").alias("pos")
     ).select(
