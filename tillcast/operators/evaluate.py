@@ -122,7 +122,7 @@ def daily_level_scores(daily: DataFrame, y: str = "y_true", p: str = "y_pred", b
     )
 
 
-def _board_scores(daily: DataFrame, y: str, p: str) -> DataFrame:
+def board_scores(daily: DataFrame, y: str, p: str) -> DataFrame:
     yc, pc = F.col(y), F.col(p)
     return daily.groupBy("model").agg(
         metrics.rmse(yc, pc).alias("RMSE"),
@@ -147,10 +147,10 @@ def model_leaderboard(panel: DataFrame, latest: DataFrame) -> DataFrame:
     """
     per_day = daily_actual_vs_pred(scored_rows(latest, panel))
     models = latest.select("model").distinct()
-    issued = models.join(_board_scores(per_day, "y_true", "y_pred"), "model", "left")
+    issued = models.join(board_scores(per_day, "y_true", "y_pred"), "model", "left")
     base = baseline_predictions(daily_totals(panel), BOARD_NAMES).filter(F.col("pred").isNotNull())
     labels = model_names(panel.sparkSession, BOARD_NAMES).select("model")
-    baselines = labels.join(_board_scores(base, "actual", "pred"), "model", "left")
+    baselines = labels.join(board_scores(base, "actual", "pred"), "model", "left")
     board = issued.unionByName(baselines).select(
         F.col("model").alias("Model"),
         "RMSE",
