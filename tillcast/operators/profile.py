@@ -58,18 +58,27 @@ def null_counts(panel: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _moments(panel: DataFrame, cols) -> DataFrame:
-    """count, mean, sample std, min and max of each column, in one aggregation, as long rows."""
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        aggs += [
+    """count, mean, sample std, min and max of each column, as long rows.
+
+    Two passes: the first aggregates count, mean, min and max; the second sums
+    squared deviations from the broadcast means.  One-pass variance loses
+    precision on large values with a small spread (such as ids).
+    """
+    values = panel.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
+    first = []
+    for i in range(len(cols)):
+        v = F.col(f"v{i}")
+        first += [
             F.count(v).alias(f"n{i}"),
             F.avg(v).alias(f"mean{i}"),
-            F.stddev_samp(v).alias(f"std{i}"),
             F.min(v).alias(f"min{i}"),
             F.max(v).alias(f"max{i}"),
         ]
-    wide = panel.agg(*aggs)
+    stats = values.agg(*first)
+    spread = values.crossJoin(F.broadcast(stats.select(*[f"mean{i}" for i in range(len(cols))]))).agg(
+        *[F.sum(F.pow(F.col(f"v{i}") - F.col(f"mean{i}"), 2)).alias(f"ss{i}") for i in range(len(cols))]
+    )
+    wide = stats.crossJoin(spread)
     entries = F.array(
         *[
             F.struct(
@@ -77,7 +86,7 @@ def _moments(panel: DataFrame, cols) -> DataFrame:
                 F.lit(c).alias("column_name"),
                 F.col(f"n{i}").alias("count"),
                 F.col(f"mean{i}").alias("mean"),
-                F.col(f"std{i}").alias("std"),
+                F.when(F.col(f"n{i}") >= 2, F.sqrt(F.col(f"ss{i}") / (F.col(f"n{i}") - 1))).alias("std"),
                 F.col(f"min{i}").alias("min"),
                 F.col(f"max{i}").alias("max"),
             )
