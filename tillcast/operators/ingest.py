@@ -28,9 +28,11 @@ PANEL_SCHEMA = T.StructType(
 )
 
 
-def _normalised_columns() -> list[Column]:
+def _normalised_columns(columns=PANEL_COLUMNS) -> list[Column]:
     cols = []
     for name in PANEL_COLUMNS:
+        if name not in columns:
+            continue
         field = RAW_SALES_SCHEMA[name]
         if name == "dt":
             cols.append(F.col(PARSED_DAY).alias("dt"))
@@ -43,6 +45,14 @@ def _normalised_columns() -> list[Column]:
     return cols
 
 
+def _needed(columns) -> tuple[str, ...]:
+    """The requested panel columns plus the key and the columns that pick the current record."""
+    if columns is None:
+        return PANEL_COLUMNS
+    wanted = set(columns) | set(KEY) | {"ingested_at", "sale_amount"}
+    return tuple(c for c in PANEL_COLUMNS if c in wanted)
+
+
 def normalize_panel(raw: DataFrame) -> DataFrame:
     """Every raw record with ``dt`` parsed (NULL when unreadable) and NaN as NULL.
 
@@ -60,11 +70,16 @@ def quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_records(raw: DataFrame) -> DataFrame:
-    """Normalised records whose day is readable (before reduction to one per key)."""
+def valid_records(raw: DataFrame, columns=None) -> DataFrame:
+    """Normalised records whose day is readable (before reduction to one per key).
+
+    ``columns`` limits the output to the panel columns a caller needs (the key,
+    ``ingested_at`` and ``sale_amount`` always come along), so the scan reads
+    only those.
+    """
     check_schema(raw, RAW_SALES_SCHEMA, "store_sales_daily")
     parsed = raw.withColumn(PARSED_DAY, parse_day(F.col("dt")))
-    return parsed.filter(F.col(PARSED_DAY).isNotNull()).select(*_normalised_columns())
+    return parsed.filter(F.col(PARSED_DAY).isNotNull()).select(*_normalised_columns(_needed(columns)))
 
 
 def current_records(records: DataFrame) -> DataFrame:
@@ -72,25 +87,29 @@ def current_records(records: DataFrame) -> DataFrame:
 
     Order of preference: latest ``ingested_at``, then larger ``sale_amount``
     with NULL last, then the remaining columns (so the choice never depends on
-    row order).  Implemented as a hash aggregation of ``max(struct)``: map-side
-    partial aggregation collapses re-delivered copies before the shuffle, so a
-    key with very many copies costs no more than one row per map task.
+    row order; records tied on the first two are copies).  Implemented as a
+    hash aggregation of ``max(struct)``: map-side partial aggregation
+    collapses re-delivered copies before the shuffle, so a key with very many
+    copies costs no more than one row per map task.
     """
-    rest = [c for c in PANEL_COLUMNS if c not in KEY and c not in ("ingested_at", "sale_amount")]
+    present = [c for c in PANEL_COLUMNS if c in records.columns]
+    rest = [c for c in present if c not in KEY and c not in ("ingested_at", "sale_amount")]
     ranked = F.struct(
         F.col("ingested_at").alias("ingested_at"),
         F.col("sale_amount").alias("sale_amount"),
         *[F.col(c).alias(c) for c in rest],
     )
     reduced = records.groupBy(*KEY).agg(F.max(ranked).alias("_rec"))
-    return reduced.select(
-        *[F.col(c) if c in KEY else F.col(f"_rec.{c}").alias(c) for c in PANEL_COLUMNS]
-    )
+    return reduced.select(*[F.col(c) if c in KEY else F.col(f"_rec.{c}").alias(c) for c in present])
+
 
+def clean_panel(raw: DataFrame, columns=None) -> DataFrame:
+    """The clean panel: valid records reduced to the current one per key.
 
-def clean_panel(raw: DataFrame) -> DataFrame:
-    """The clean panel: valid records reduced to the current one per key."""
-    return current_records(valid_records(raw))
+    With ``columns``, only those panel columns (plus the key, ``ingested_at``
+    and ``sale_amount``) are read and returned.
+    """
+    return current_records(valid_records(raw, columns))
 
 
 def merge_current(stored: DataFrame, batch_records: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import baselines, daily
-from tillcast.plans.common import clean_panel
+from tillcast.plans.common import SALES, clean_panel
 from tillcast.session import run_dir
 from tillcast.sources import reports
 
 
 def _daily(spark, tables_dir):
-    return daily.daily_totals(clean_panel(spark, tables_dir))
+    return daily.daily_totals(clean_panel(spark, tables_dir, SALES))
 
 
 def naive_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,5 +50,5 @@ def run_baselines(spark: SparkSession, panel: DataFrame, out_dir: str) -> tuple[
 
 def baseline_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The baseline job; returns the scores, writes scores and comparison reports."""
-    scores, _ = run_baselines(spark, clean_panel(spark, tables_dir), run_dir(spark, "baselines"))
+    scores, _ = run_baselines(spark, clean_panel(spark, tables_dir, SALES), run_dir(spark, "baselines"))
     return scores

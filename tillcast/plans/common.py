@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators import evaluate, features, ingest
 from tillcast.sources import tables
 
+# Column sets of queries that need only part of the panel.
+SALES = ("sale_amount",)
 
-def clean_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean panel derived from the raw sales records of ``tables_dir``."""
-    return ingest.clean_panel(tables.raw_sales(spark, tables_dir))
+
+def clean_panel(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    """The clean panel derived from the raw sales records of ``tables_dir``.
+
+    ``columns`` names the panel columns a query uses; the scan then skips the rest.
+    """
+    return ingest.clean_panel(tables.raw_sales(spark, tables_dir), columns)
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,27 +33,27 @@ def numeric_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """The fifteen first-level categories with the highest sales."""
-    return profile.top_categories(clean_panel(spark, tables_dir), k)
+    return profile.top_categories(clean_panel(spark, tables_dir, ("first_category_id",)), k)
 
 
 def holiday_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean sales per record on holidays and other days."""
-    return profile.holiday_effect(clean_panel(spark, tables_dir))
+    return profile.holiday_effect(clean_panel(spark, tables_dir, ("holiday_flag",)))
 
 
 def explode_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per panel row and hour position."""
-    return profile.explode_hours(clean_panel(spark, tables_dir))
+    return profile.explode_hours(clean_panel(spark, tables_dir, ("hours_sale",)))
 
 
 def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean sales per hour of the day."""
-    return profile.hourly_profile(clean_panel(spark, tables_dir))
+    return profile.hourly_profile(clean_panel(spark, tables_dir, ("hours_sale",)))
 
 
 def temperature_sales_sample(spark: SparkSession, tables_dir: str, n: int = 10000, seed: int = 42) -> DataFrame:
     """Up to 10,000 seeded random (temperature, sales) pairs."""
-    return profile.temperature_sales_sample(clean_panel(spark, tables_dir), n, seed)
+    return profile.temperature_sales_sample(clean_panel(spark, tables_dir, ("avg_temperature",)), n, seed)
 
 
 def run_eda(spark: SparkSession, panel: DataFrame, out_dir: str) -> dict[str, DataFrame]:

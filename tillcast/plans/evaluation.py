@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import evaluate
-from tillcast.plans.common import clean_panel, latest_submissions as _latest
+from tillcast.plans.common import SALES, clean_panel, latest_submissions as _latest
 from tillcast.session import run_dir
 from tillcast.sources import reports
 
@@ -29,7 +29,7 @@ def forecast_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored(spark, tables_dir):
-    return evaluate.scored_rows(_latest(spark, tables_dir), clean_panel(spark, tables_dir))
+    return evaluate.scored_rows(_latest(spark, tables_dir), clean_panel(spark, tables_dir, SALES))
 
 
 def daily_actual_vs_pred(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
@@ -39,7 +39,7 @@ def daily_actual_vs_pred(spark: SparkSession, tables_dir: str, start=None, end=N
 
 def align_actual_pred(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily actual totals aligned with each model's daily forecast totals."""
-    return evaluate.align_actual_pred(clean_panel(spark, tables_dir), _latest(spark, tables_dir))
+    return evaluate.align_actual_pred(clean_panel(spark, tables_dir, SALES), _latest(spark, tables_dir))
 
 
 def error_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def daily_level_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Issued models and baselines ranked by RMSE of daily totals; also written as CSV."""
-    board = evaluate.model_leaderboard(clean_panel(spark, tables_dir), _latest(spark, tables_dir))
+    board = evaluate.model_leaderboard(clean_panel(spark, tables_dir, SALES), _latest(spark, tables_dir))
     path = out_path or f"{run_dir(spark, 'reports')}/model_comparison.csv"
     reports.write_csv_report(board, path, order_by=["rank"])
     return board
@@ -77,4 +77,4 @@ def recent_steps(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
 
 def append_history(spark: SparkSession, tables_dir: str, model: str = "gbt_daily") -> DataFrame:
     """Observed history extended with one model's forecasts after the cutoff."""
-    return evaluate.append_history(clean_panel(spark, tables_dir), _latest(spark, tables_dir), model)
+    return evaluate.append_history(clean_panel(spark, tables_dir, SALES), _latest(spark, tables_dir), model)

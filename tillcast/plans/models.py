@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import additive, baselines, daily, evaluate, explain, features, model_store, models
-from tillcast.plans.common import clean_panel, feature_table
+from tillcast.plans.common import SALES, clean_panel, feature_table
 from tillcast.schema import KEY
 from tillcast.session import run_dir
 from tillcast.sources import reports, tables
@@ -134,14 +134,14 @@ def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def additive_forecast(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Holdout days of daily total sales with the additive model's forecast."""
-    frame = daily.daily_resample(clean_panel(spark, tables_dir)).dropna(subset=list(additive.REGRESSORS))
+    frame = daily.daily_resample(clean_panel(spark, tables_dir, additive.REGRESSORS)).dropna(subset=list(additive.REGRESSORS))
     cutoff = frame.agg(F.date_sub(F.max("ds"), days).alias("cutoff"))
     return additive.additive_forecast(frame, cutoff)
 
 
 def additive_forecast_per_store(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Holdout days of each store's daily sales with its own additive model's forecast."""
-    panel = clean_panel(spark, tables_dir)
+    panel = clean_panel(spark, tables_dir, additive.REGRESSORS)
     cutoff = panel.agg(F.date_sub(F.max("dt"), days).alias("cutoff"))
     frame = daily.daily_resample(panel, keys=("store_id",))
     return additive.additive_forecast(frame, cutoff, keys=("store_id",))
@@ -167,7 +167,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("Prophet").alias("model"), F.col("ds").alias("dt"), F.col("y").alias("y_true"),
         F.col("yhat").alias("y_pred"),
     )
-    base = baselines.baseline_predictions(daily.daily_totals(clean_panel(spark, tables_dir)), baselines.BOARD_NAMES)
+    base = baselines.baseline_predictions(daily.daily_totals(clean_panel(spark, tables_dir, SALES)), baselines.BOARD_NAMES)
     base = base.filter(F.col("pred").isNotNull()).select(
         "model", "dt", F.col("actual").alias("y_true"), F.col("pred").alias("y_pred")
     )
@@ -194,6 +194,6 @@ def train_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     board = compare_models(spark, tables_dir).persist()
     save_preferred_model(spark, tables_dir, f"{root}/model")
     reports.write_csv_report(board.drop("_o"), f"{root}/model_comparison.csv", order_by=["RMSE"])
-    totals = daily.daily_totals(clean_panel(spark, tables_dir))
+    totals = daily.daily_totals(clean_panel(spark, tables_dir, SALES))
     reports.write_csv_report(totals, f"{root}/forecast_daily.csv", order_by=["dt"])
     return board.orderBy("_o").drop("_o")
