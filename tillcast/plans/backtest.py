@@ -12,9 +12,14 @@ from tillcast.sources import reports
 
 def walk_forward_backtest(spark: SparkSession, tables_dir: str, days: int = 30,
                           settings: models.BoostSettings = models.HISTGB_BACKTEST,
-                          parallelism: int = 4) -> DataFrame:
+                          parallelism: int = 8) -> DataFrame:
     """Daily refit-and-score log of the last 31 days, also written as a CSV report."""
     rows = features.feature_matrix(feature_table(spark, tables_dir))
     log = backtest.walk_forward(rows, days, settings, parallelism).persist()
     reports.write_csv_report(log, f"{run_dir(spark, 'backtest')}/stream_results.csv", order_by=["dt"])
     return log
+
+
+def walk_forward_backtest_quick(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same backtest with 20-round daily refits, for a quick run on one machine."""
+    return walk_forward_backtest(spark, tables_dir, settings=models.HISTGB_BACKTEST_QUICK)

@@ -14,12 +14,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, named by ``spark.checkpoint.dir``.
 
     Written tables, reports and checkpoints go below it.  When the setting is
-    absent (a local session, as in tests) a fresh local folder is made and set.
+    absent on a local-mode session (as in tests) a fresh local folder is made
+    and set; on a cluster the setting is required, since a machine-local
+    folder would not survive the loss of that machine.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="tillcast-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -14,6 +14,8 @@ touched, from the current records of those day folders.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -118,41 +120,53 @@ def read_running_metrics(spark: SparkSession, log_dir: str) -> DataFrame:
     return evaluate.cumulative_metrics(days)
 
 
-def panel_day_stream(spark: SparkSession, days_glob: str) -> DataFrame:
-    """Clean panel rows as a stream of whole days, one day file per micro-batch."""
+def panel_day_stream(spark: SparkSession, days_glob: str, days_per_trigger: int = 8) -> DataFrame:
+    """Clean panel rows as a stream of whole days, ``days_per_trigger`` day files per micro-batch."""
     return (
         spark.readStream.schema(sales_table.ingest.PANEL_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", days_per_trigger)
         .parquet(days_glob)
         .select(*PANEL_COLUMNS)
     )
 
 
 def start_replay_backtest(day_stream: DataFrame, history_dir: str, log_dir: str, checkpoint_dir: str,
-                          settings: models.BoostSettings = models.HISTGB_BACKTEST) -> StreamingQuery:
+                          settings: models.BoostSettings = models.HISTGB_BACKTEST,
+                          parallelism: int = 8) -> StreamingQuery:
     """Scores each arriving day with a model of all earlier days, logs it, then adds it to history.
 
-    ``history_dir`` holds panel rows partitioned by ``dt``.  For an arriving
-    day d, features come from history rows before d plus d's rows (features
-    never look ahead), the model is fitted on trainable rows before d, and
-    d's trainable rows are scored.  The log row goes to ``log_dir/dt=d`` and
-    d's rows to ``history_dir/dt=d``, both replaced whole on a replay.
+    ``history_dir`` holds panel rows partitioned by ``dt``.  A micro-batch
+    may carry several days.  Features come from history rows before the
+    batch's first day plus the batch's rows (features never look ahead); the
+    model for day d is fitted on trainable rows before d, which include the
+    batch's earlier days, and scores d's trainable rows.  The days of one batch
+    are fitted concurrently.  The log row goes to ``log_dir/dt=d`` and d's
+    rows to ``history_dir/dt=d``, both replaced whole on a replay.
     """
     spark = day_stream.sparkSession
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        for day in sorted(r["dt"] for r in batch.select("dt").distinct().collect()):
-            today = batch.filter(F.col("dt") == F.lit(day))
-            earlier = spark.read.schema(sales_table.ingest.PANEL_SCHEMA).parquet(history_dir).filter(
-                F.col("dt") < F.lit(day)
-            ).select(*PANEL_COLUMNS)
-            rows = features.feature_matrix(features.feature_table(earlier.unionByName(today))).persist()
+        days = sorted(r["dt"] for r in batch.select("dt").distinct().collect())
+        if not days:
+            return
+        earlier = spark.read.schema(sales_table.ingest.PANEL_SCHEMA).parquet(history_dir).filter(
+            F.col("dt") < F.lit(days[0])
+        ).select(*PANEL_COLUMNS)
+        rows = features.feature_matrix(features.feature_table(earlier.unionByName(batch))).persist()
+
+        def score(day):
             scored = backtest.score_day(rows, day, settings)
             if scored is not None:
                 scored.select("y_true", "y_pred").write.mode("overwrite").parquet(f"{log_dir}/dt={day}")
-            rows.unpersist()
-            today.drop("dt").write.mode("overwrite").parquet(f"{history_dir}/dt={day}")
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            list(pool.map(score, days))
+        rows.unpersist()
+        for day in days:
+            batch.filter(F.col("dt") == F.lit(day)).drop("dt").write.mode("overwrite").parquet(
+                f"{history_dir}/dt={day}"
+            )
         batch.unpersist()
 
     return _start(day_stream, step, checkpoint_dir, "replay_backtest")
