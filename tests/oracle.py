@@ -6,7 +6,8 @@ import os
 
 import duckdb
 
-TABLES = ("store_sales_daily", "forecast_submissions", "model_registry", "snapshot_files")
+TABLES = ("store_sales_daily", "forecast_submissions", "model_registry", "snapshot_files", "stores", "products",
+          "categories")
 
 
 def run_sql(folder: str, sql: str):

@@ -229,3 +229,19 @@ def append_history(panel: DataFrame, latest: DataFrame, model: str = "gbt_daily"
         )
     )
     return observed.unionByName(predicted)
+
+
+def forecast_bias_by_horizon(latest: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per model and lead time: scored rows, mean signed error and mean absolute error."""
+    actual = panel.select("store_id", "product_id", "dt", F.col("sale_amount").alias("y")).filter(
+        F.col("y").isNotNull()
+    )
+    fc = latest.filter(F.col("pred").isNotNull()).select(
+        "model", "store_id", "product_id", F.col("target_dt").alias("dt"), "horizon_days", F.col("pred").alias("p")
+    )
+    scored = fc.join(actual, ["store_id", "product_id", "dt"])
+    return scored.groupBy("model", "horizon_days").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.col("p") - F.col("y")).alias("bias"),
+        F.avg(F.abs(F.col("p") - F.col("y"))).alias("mae"),
+    )

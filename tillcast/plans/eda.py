@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators import daily, profile
-from tillcast.plans.common import clean_panel
+from tillcast.operators import daily, dimensions, profile
+from tillcast.plans.common import SALES, clean_panel
 from tillcast.session import run_dir
-from tillcast.sources import reports
+from tillcast.sources import reports, tables
 
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,3 +83,18 @@ def eda_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     prof = outputs["table_profile"]
     nulls = outputs["null_counts"].select("column_name", F.col("nulls"), F.col("rank").alias("null_rank"))
     return prof.join(nulls, "column_name", "left")
+
+
+def category_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and record counts per category at levels 1 to 3, named from the category tree."""
+    return dimensions.category_sales_rollup(
+        clean_panel(spark, tables_dir, SALES), tables.read_table(spark, tables_dir, "products"),
+        tables.read_table(spark, tables_dir, "categories"),
+    )
+
+
+def store_lifecycle_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Panel rows outside their store's open period."""
+    return dimensions.store_lifecycle_check(
+        clean_panel(spark, tables_dir, SALES), tables.read_table(spark, tables_dir, "stores")
+    )

@@ -78,3 +78,8 @@ def recent_steps(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
 def append_history(spark: SparkSession, tables_dir: str, model: str = "gbt_daily") -> DataFrame:
     """Observed history extended with one model's forecasts after the cutoff."""
     return evaluate.append_history(clean_panel(spark, tables_dir, SALES), _latest(spark, tables_dir), model)
+
+
+def forecast_bias_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean signed and absolute error of issued forecasts per model and lead time."""
+    return evaluate.forecast_bias_by_horizon(_latest(spark, tables_dir), clean_panel(spark, tables_dir, SALES))

@@ -155,3 +155,10 @@ SELECT l.store_id, l.product_id, nxt.dt,
        t.last_value AS lag_1, t.lag7_value AS lag_7, t.tail_mean_7 AS roll_7_mean, t.tail_mean_30 AS roll_30_mean,
        {", ".join(f"l.{c}" for c in COVARIATES)}
 FROM latest_row l JOIN tail t USING (store_id, product_id) CROSS JOIN nxt"""
+
+FORECAST_BIAS_BY_HORIZON_SQL = f"""WITH {PANEL_CTES},{SUBMISSION_CTES}
+SELECT l.model, l.horizon_days, CAST(count(*) AS BIGINT) AS n, avg(l.pred - c.sale_amount) AS bias,
+       avg(abs(l.pred - c.sale_amount)) AS mae
+FROM latest l JOIN clean c ON l.store_id = c.store_id AND l.product_id = c.product_id AND l.target_dt = c.dt
+WHERE c.sale_amount IS NOT NULL AND l.pred IS NOT NULL
+GROUP BY l.model, l.horizon_days"""

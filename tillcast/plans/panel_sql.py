@@ -228,3 +228,25 @@ FROM ordered WHERE dt >= (SELECT max(dt) FROM totals) - 30"""
 LATEST_SNAPSHOT_SQL = r"""SELECT path, modified_at, n_rows FROM snapshot_files
 WHERE regexp_full_match(path, 'data/interim/train_sample_[^/]*\.parquet')
 ORDER BY modified_at DESC, path DESC LIMIT 1"""
+
+CATEGORY_SALES_ROLLUP_SQL = f"""WITH {PANEL_CTES},
+per_product AS (
+  SELECT product_id, coalesce(sum(sale_amount), 0.0) AS sales, count(*) AS n_rows FROM clean GROUP BY product_id
+),
+fanned AS (
+  SELECT 1 AS level, p.first_category_id AS category_id, sales, n_rows FROM per_product JOIN products p USING (product_id)
+  UNION ALL
+  SELECT 2, p.second_category_id, sales, n_rows FROM per_product JOIN products p USING (product_id)
+  UNION ALL
+  SELECT 3, p.third_category_id, sales, n_rows FROM per_product JOIN products p USING (product_id)
+)
+SELECT CAST(f.level AS INTEGER) AS level, f.category_id, regexp_replace(c.category_name, '^\\s+|\\s+$', '', 'g') AS category_name,
+       sum(sales) AS sales, CAST(sum(n_rows) AS BIGINT) AS n_rows
+FROM fanned f LEFT JOIN categories c USING (category_id)
+GROUP BY f.level, f.category_id, c.category_name"""
+
+STORE_LIFECYCLE_CHECK_SQL = f"""WITH {PANEL_CTES}
+SELECT c.store_id, c.product_id, c.dt, c.sale_amount, s.opened_on, s.closed_on,
+       CASE WHEN c.dt < s.opened_on THEN 'before_open' ELSE 'after_close' END AS issue
+FROM clean c JOIN stores s USING (store_id)
+WHERE c.dt < s.opened_on OR (s.closed_on IS NOT NULL AND c.dt > s.closed_on)"""
