@@ -15,8 +15,12 @@ def nan_to_null(c: Column) -> Column:
 
 
 def nan_to_null_array(c: Column) -> Column:
-    """Replace NaN elements of a double array by NULL; a NULL array stays NULL."""
-    return F.transform(c, nan_to_null)
+    """Replace NaN elements of a double array by NULL; a NULL array stays NULL.
+
+    The element-wise rewrite runs only on arrays that hold a NaN (in Spark SQL
+    NaN equals NaN, so ``array_contains`` finds it); other arrays pass as they are.
+    """
+    return F.when(F.array_contains(c, F.lit(float("nan"))), F.transform(c, nan_to_null)).otherwise(c)
 
 
 def _present(c: Column) -> Column:

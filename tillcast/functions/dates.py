@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
 
 
+# White space removed around texts: space, tab, newline, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_ws(c: Column) -> Column:
     """Remove white space (spaces, tabs, newlines) around a string."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def parse_day(raw: Column) -> Column:

@@ -28,7 +28,7 @@ PANEL_SCHEMA = T.StructType(
 )
 
 
-def _normalised_columns(columns=PANEL_COLUMNS) -> list[Column]:
+def _normalised_columns(columns=PANEL_COLUMNS, arrays: bool = True) -> list[Column]:
     cols = []
     for name in PANEL_COLUMNS:
         if name not in columns:
@@ -38,7 +38,7 @@ def _normalised_columns(columns=PANEL_COLUMNS) -> list[Column]:
             cols.append(F.col(PARSED_DAY).alias("dt"))
         elif isinstance(field.dataType, T.DoubleType):
             cols.append(nan_to_null(F.col(name)).alias(name))
-        elif name == "hours_sale":
+        elif name == "hours_sale" and arrays:
             cols.append(nan_to_null_array(F.col(name)).alias(name))
         else:
             cols.append(F.col(name))
@@ -70,16 +70,17 @@ def quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_records(raw: DataFrame, columns=None) -> DataFrame:
+def valid_records(raw: DataFrame, columns=None, arrays: bool = True) -> DataFrame:
     """Normalised records whose day is readable (before reduction to one per key).
 
     ``columns`` limits the output to the panel columns a caller needs (the key,
     ``ingested_at`` and ``sale_amount`` always come along), so the scan reads
-    only those.
+    only those.  With ``arrays=False`` NaN elements of ``hours_sale`` are left
+    for the caller to rewrite.
     """
     check_schema(raw, RAW_SALES_SCHEMA, "store_sales_daily")
     parsed = raw.withColumn(PARSED_DAY, parse_day(F.col("dt")))
-    return parsed.filter(F.col(PARSED_DAY).isNotNull()).select(*_normalised_columns(_needed(columns)))
+    return parsed.filter(F.col(PARSED_DAY).isNotNull()).select(*_normalised_columns(_needed(columns), arrays))
 
 
 def current_records(records: DataFrame) -> DataFrame:
@@ -107,9 +108,15 @@ def clean_panel(raw: DataFrame, columns=None) -> DataFrame:
     """The clean panel: valid records reduced to the current one per key.
 
     With ``columns``, only those panel columns (plus the key, ``ingested_at``
-    and ``sale_amount``) are read and returned.
+    and ``sale_amount``) are read and returned.  NaN elements of the hourly
+    array are rewritten after the reduction, on the shuffled (parallel)
+    partitions; they cannot change which record wins, since records tied on
+    ``ingested_at`` and ``sale_amount`` are copies.
     """
-    return current_records(valid_records(raw, columns))
+    reduced = current_records(valid_records(raw, columns, arrays=False))
+    if "hours_sale" in reduced.columns:
+        reduced = reduced.withColumn("hours_sale", nan_to_null_array(F.col("hours_sale")))
+    return reduced
 
 
 def merge_current(stored: DataFrame, batch_records: DataFrame) -> DataFrame:
