@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over a folder of tables and compares it with a Spark result."""
+"""Runs expected-result SQL in DuckDB over a folder of tables and compares it with a Spark result."""
 
 import datetime as dt
 import math

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for scoring issued forecasts, forecast state and model choice."""
+"""Expected results as SQL (DuckDB dialect) for scoring issued forecasts, forecast state and model choice."""
 
 from __future__ import annotations
 

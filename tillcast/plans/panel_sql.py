@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the panel, profile, feature and baseline queries.
+"""Expected results as SQL (DuckDB dialect) for the panel, profile, feature and baseline queries.
 
 Each constant states in plain SQL what the matching query returns, over the
 input tables registered as views under their table names.  Tests run both and
