@@ -192,3 +192,15 @@ def test_latest_snapshot_fails_without_a_match(spark):
     files = spark.createDataFrame([("data/raw/x.csv", dt.datetime(2025, 1, 1), 1)], "path string, modified_at timestamp, n_rows long")
     with pytest.raises(snapshots.NoSnapshotError):
         snapshots.latest_snapshot(files)
+
+
+def test_learning_rate_shrinks_the_residual(spark):
+    # MLlib fits squared-error trees to twice the residual; a rate of 0.1 must
+    # move each prediction by a tenth of its residual after the first tree.
+    rows = [{**{f: 0.0 for f in FEATURES}, "dayofweek": float(x), "y": y} for x, y in [(0, 0.0), (1, 1.0), (2, 10.0), (3, 11.0)]]
+    df = spark.createDataFrame([tuple(r[c] for c in (*FEATURES, "y")) for r in rows],
+                               ", ".join(f"{c} double" for c in (*FEATURES, "y")))
+    settings = replace(models.HISTGB, max_depth=1, rounds=2, min_instances=1, max_bins=8)
+    preds = sorted(r.pred for r in models.predict(models.fit_gbt(df, settings), df, keep=()).collect())
+    # First tree: 0.5 and 10.5; the second splits off x = 0, whose residual is -0.5.
+    assert preds[0] == pytest.approx(0.5 - 0.1 * 0.5)
