@@ -7,6 +7,8 @@ counts per partition), so no task ever holds a whole column.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -236,29 +238,49 @@ def hourly_profile(panel: DataFrame) -> DataFrame:
     return explode_hours(panel).groupBy("hour").agg(F.avg("hours_sale").alias("avg_sales"))
 
 
-def seeded_sample(df: DataFrame, n: int, seed: int = 42, key=KEY) -> DataFrame:
+def _dec(v: int):
+    """An integer literal of the 64-bit hash range, exact beyond the range of a long."""
+    return F.lit(Decimal(v)).cast("decimal(21,0)")
+
+
+def seeded_sample(df: DataFrame, n: int, seed: int = 42, key=KEY, bins: int = 4096,
+                  exact_limit: int = 100_000) -> DataFrame:
     """Exactly min(n, rows) distinct rows, uniformly without replacement, seeded.
 
-    Each row gets a 64-bit hash of (seed, key); the sample is the n rows with the
-    smallest hashes, which is a uniform draw that does not depend on partitioning.
-    A threshold filter first keeps about 1.1 n candidates, so only those are
-    ranked; the driver sees only row counts.
+    Each row gets a 64-bit hash of (seed, key); the sample is the n rows with
+    the smallest (hash, key), a uniform draw that does not depend on
+    partitioning.  The cut is found without sorting the table: the hash range
+    holding the n-th row is narrowed by histograms of ``bins`` equal ranges
+    (one aggregation each, a few hundred counts to the driver) until it holds
+    at most ``exact_limit`` rows; only those are ordered.  Every row below that
+    range is taken by a plain filter, so the sample stays distributed.
     """
     total = df.count()
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
     if total <= n:
         return df
-    frac = min(1.0, 1.1 * n / total + 64.0 / total)
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
+    hashed = df.withColumn("_h", h.cast("decimal(21,0)"))
+    lo, hi, need = -(2**63), 2**63, n
     while True:
-        threshold = int(-(2**63) + frac * (2**64))
-        if frac >= 1.0:
-            cand = df.withColumn("_h", h)
-            break
-        cand = df.withColumn("_h", h).filter(F.col("_h") < F.lit(threshold))
-        if cand.count() >= n:
+        width = max(1, -(-(hi - lo) // bins))
+        in_range = (F.col("_h") >= _dec(lo)) & (F.col("_h") < _dec(hi))
+        bucket = F.floor((F.col("_h") - _dec(lo)) / _dec(width)).cast("long")
+        counts = sorted(
+            (r["b"], r["c"])
+            for r in hashed.filter(in_range).groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()
+        )
+        below = 0
+        for b, c in counts:
+            if below + c >= need:
+                break
+            below += c
+        lo, hi, need = lo + b * width, min(hi, lo + (b + 1) * width), need - below
+        if c <= exact_limit or width == 1:
             break
-        frac = min(1.0, frac * 1.5)
-    return cand.orderBy("_h", *key).limit(n).drop("_h")
+    boundary = (F.col("_h") >= _dec(lo)) & (F.col("_h") < _dec(hi))
+    taken = hashed.filter(F.col("_h") < _dec(lo))
+    edge = hashed.filter(boundary).orderBy("_h", *key).limit(need)
+    return taken.unionByName(edge).drop("_h")
 
 
 def temperature_sales_sample(panel: DataFrame, n: int = 10000, seed: int = 42) -> DataFrame:
