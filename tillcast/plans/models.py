@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators import additive, baselines, daily, evaluate, explain, features, model_store, models
+from tillcast.operators import additive, baselines, daily, evaluate, explain, features, forecast, model_store, models
 from tillcast.plans.common import SALES, clean_panel, feature_table
 from tillcast.schema import KEY
 from tillcast.session import run_dir
@@ -184,11 +184,13 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def train_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_compare_models(spark: SparkSession, tables_dir: str, forecast_report: str | None = None) -> DataFrame:
     """The training job: leaderboard, saved preferred model, and the reports.
 
     Writes the model and its sidecar, the leaderboard (by RMSE), and the daily
-    history report under a fresh run folder.
+    history report under a fresh run folder; when ``forecast_report`` names an
+    existing 14-day forecast report (dt, pred), also the history-plus-forecast
+    report.
     """
     root = run_dir(spark, "train")
     board = compare_models(spark, tables_dir).persist()
@@ -196,4 +198,9 @@ def train_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports.write_csv_report(board.drop("_o"), f"{root}/model_comparison.csv", order_by=["RMSE"])
     totals = daily.daily_totals(clean_panel(spark, tables_dir, SALES))
     reports.write_csv_report(totals, f"{root}/forecast_daily.csv", order_by=["dt"])
+    if forecast_report:
+        future = reports.read_csv_report(spark, forecast_report, reports.FORECAST_SCHEMA)
+        if not future.isEmpty():
+            combo = forecast.history_forecast_combo(totals, future)
+            reports.write_csv_report(combo, f"{root}/history_forecast_combo.csv", order_by=["dt", "set"])
     return board.orderBy("_o").drop("_o")
