@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.text import filled
+from tillcast.llm.text import broadcast_if_small, filled
 from tillcast.session import cut_lineage
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*|[^>]*)>""", re.S)
@@ -200,6 +200,6 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
                             dtype="object")
 
     kept = pages.drop("text")
-    found = kept.join(own, host == own["_host"], "left")
+    found = kept.join(broadcast_if_small(own, 5_000), host == own["_host"], "left")
     out = found.withColumn("text", read.asNondeterministic()(F.col(source), F.col("_template")))
     return out.select(*[c for c in kept.columns if c != source], "text")

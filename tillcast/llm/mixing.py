@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.text import n_words
+from tillcast.llm.text import broadcast_if_small, n_words
 from tillcast.session import cut_lineage
 
 #: A source's draws are counted in groups of about this many documents.
@@ -88,6 +88,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     plan = cut_lineage(source_targets(sizes, weights, max_copies).select(
         F.col("source").alias("of"), "source_size", "target", F.coalesce(rate, F.lit(0.0)).alias("rate"),
         F.ceil(F.col("n_docs") / GROUP_ROWS).alias("groups")))
+    plan = broadcast_if_small(plan)
 
     def ranked(frame: DataFrame, source_col: str, number: Column) -> DataFrame:
         """Adds the certain copies and the rank, from 0 to 1, of the draw for one more."""
@@ -109,14 +110,14 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     edge = groups.filter("group is not null and end > room and end - words <= room").select(
         F.col("source").alias("of_source"), F.col("group").alias("edge"),
         (F.col("room") - F.col("end") + F.col("words")).alias("room"))
-    edge = cut_lineage(edge)
+    edge = broadcast_if_small(cut_lineage(edge))
     at_edge = draws.join(edge, draws["source"].eqNullSafe(edge["of_source"]) & (draws["group"] == edge["edge"]))
     at_edge = at_edge.groupBy("source", "draw").agg(F.sum("size").alias("size"), F.first("rank").alias("rank"),
                                                     F.first("room").alias("room"))
     kind = docs.schema[source].dataType.simpleString()
     extra = at_edge.groupBy("source").applyInPandas(_fill, f"source {kind}, draw bigint").select(
         F.col("draw").alias("extra_draw"), F.col("source").alias("extra_source"))
-    extra = cut_lineage(extra)
+    extra = broadcast_if_small(cut_lineage(extra))
     out = ranked(rows, source, F.col("_draw"))
     out = out.join(edge.select("of_source", "edge"), out[source].eqNullSafe(edge["of_source"]), "left")
     out = out.join(extra, (out["_draw"] == extra["extra_draw"]) & out[source].eqNullSafe(extra["extra_source"]), "left")

@@ -67,7 +67,7 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
                     for at, sign in cells:
                         np.add.at(pairs.reshape(-1), word + at[near], sign[near])
         used = np.flatnonzero(np.abs(pairs).sum(axis=1))
-        yield pd.DataFrame({"form": used, "vector": list(pairs[used])})
+        yield pd.DataFrame({"form": used, "vector": pd.Series(list(pairs[used]), dtype="object")})
 
     parts = texts.select("text").mapInPandas(add_up, "form bigint, vector array<double>")
     total = parts.groupBy("form").agg(*[F.sum(F.col("vector")[i]).alias(f"v{i}") for i in range(WIDTH)]).toPandas()

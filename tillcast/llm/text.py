@@ -26,6 +26,11 @@ def bucket_of(key: Column, modulus: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % modulus, F.lit(0)).cast("int")
 
 
+def broadcast_if_small(rows: DataFrame, most: int = 50_000) -> DataFrame:
+    """``rows`` marked for a broadcast join if there are at most ``most``; beyond that Spark joins by shuffling."""
+    return F.broadcast(rows) if rows.limit(most + 1).count() <= most else rows
+
+
 def labelled_sample(rows: DataFrame, label: str, per_class: int, key: str = "doc_id") -> DataFrame:
     """About ``per_class`` rows of every label value, or all where there are fewer.
 
@@ -34,7 +39,7 @@ def labelled_sample(rows: DataFrame, label: str, per_class: int, key: str = "doc
     """
     rates = rows.groupBy(F.col(label).alias("_label")).agg((F.lit(float(per_class)) / F.count("*")).alias("_rate"))
     draw = F.pmod(F.xxhash64(F.lit(17), F.col(key)), F.lit(1_000_003)) / 1_000_003.0
-    chosen = rows.join(rates, F.col(label) == F.col("_label")).filter(draw < F.col("_rate"))
+    chosen = rows.join(broadcast_if_small(rates), F.col(label) == F.col("_label")).filter(draw < F.col("_rate"))
     return chosen.drop("_label", "_rate")
 
 

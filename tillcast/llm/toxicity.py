@@ -102,7 +102,7 @@ def with_densities(rows: DataFrame, lexicon: dict, text: str = "text") -> DataFr
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codes = WordCodes(lambda word: word_code(word, lexicon))
         for texts in batches:
-            yield pd.Series([densities(np.array(codes(t.split()), np.int64)) for t in filled(texts)])
+            yield pd.Series([densities(np.array(codes(t.split()), np.int64)) for t in filled(texts)], dtype="object")
 
     return rows.withColumn("_features", array_to_vector(measure.asNondeterministic()(F.col(text))))
 
