@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of every document with their places in sequences of 2048 tokens."""
-    pieces = packing.tokenized_pieces(docs, jobs.vocabulary(), capacity=2048)
+    pieces = packing.tokenized_pieces(docs, jobs.vocabulary(), capacity=2048, id_bytes=2)
     return packing.pack(pieces, capacity=2048, tasks=packing.tasks_for(docs))
 
 

@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -37,25 +38,27 @@ def byte_level_encoder(path: str) -> tiktoken.Encoding:
 
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text",
-                     capacity: int = 2048, end_id: int = 0) -> DataFrame:
+                     capacity: int = 2048, end_id: int = 0, id_bytes: int = 4) -> DataFrame:
     """The token ids of every document, cut into pieces of at most ``capacity``.
 
     A document is the ids of its text followed by ``end_id``; null texts count
     as empty, so every document has a piece.  Only longer documents are cut,
     into full pieces with a shorter first one where needed.  Returns the key,
     ``piece`` (from 0), ``start`` (ids of the document before it), ``length``
-    and ``token_ids``, little-endian unsigned 32-bit numbers.
+    and ``token_ids``, little-endian unsigned numbers of ``id_bytes`` bytes; 2
+    are enough for vocabularies of up to 65,536 ids.
     """
     kept = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     kind = kept.schema["doc"].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = byte_level_encoder(vocabulary)
+        encoder, kind = byte_level_encoder(vocabulary), f"<u{id_bytes}"
+        if encoder.n_vocab > 1 << (8 * id_bytes):
+            raise ValueError(f"the vocabulary's ids do not fit into {id_bytes} bytes")
         for batch in batches:
             rows = []
             for doc, value in zip(batch["doc"], filled(batch["text"])):
-                ids = np.append(np.asarray(encoder.encode_to_numpy(value, allowed_special="all"), "<u4"),
-                                np.array([end_id], "<u4"))
+                ids = np.append(encoder.encode_to_numpy(value, allowed_special="all"), end_id).astype(kind)
                 bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [(doc, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
                 if len(rows) >= 2000:
@@ -115,22 +118,22 @@ def pack(items: DataFrame, length: str = "length", capacity: int = 2048, tasks:
     item first, and keeps only the open ones in memory.  With tens of thousands
     of items each, a task ends with a sequence or two that are not full.
     """
-    placed = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
     items = items.drop("sequence_id", "offset")
-    schema = StructType([*items.schema.fields, *placed])
+    schema = StructType([*items.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins, base = OpenBins(capacity), TaskContext.get().partitionId() << 40
         for batch in batches:
-            sizes = batch[length].to_numpy()
+            sizes = batch.column(length).to_numpy(zero_copy_only=False)
             if len(sizes) and not (sizes.min() >= 1 and sizes.max() <= capacity):
                 raise ValueError(f"lengths must be from 1 to {capacity}")
             places = np.array([bins.place(int(s)) for s in sizes], np.int64).reshape(-1, 2)
-            yield batch.assign(sequence_id=places[:, 0] + base, offset=places[:, 1])
+            columns = [*batch.columns, pa.array(places[:, 0] + base), pa.array(places[:, 1])]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "sequence_id", "offset"])
 
     order = [F.col(length).desc(), *[F.col(f.name) for f in items.schema.fields
                                      if isinstance(f.dataType, (LongType, IntegerType)) and f.name != length]]
-    return items.repartition(tasks).sortWithinPartitions(*order).mapInPandas(fill, schema)
+    return items.repartition(tasks).sortWithinPartitions(*order).mapInArrow(fill, schema)
 
 
 def tasks_for(docs: DataFrame, per_task: int = 40_000) -> int:
