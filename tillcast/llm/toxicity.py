@@ -54,9 +54,9 @@ def _support(rows: DataFrame) -> DataFrame:
 def learn_lexicon(rows: DataFrame, most: int = 3000) -> dict:
     """Stems that mark toxic texts, each as ``STRONG`` or ``WEAK``.
 
-    ``rows`` has ``text`` and ``label``.  A stem counts if it is at least five
+    ``rows`` has ``text`` and ``label``.  A stem is strong if it is at least 50
     times as frequent among toxic texts and the likelihood ratio of that
-    difference is above 12 (strong: above 25).
+    difference is above 25, and weak if five times and 12.
     """
     size = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     clean, toxic = float(size.get(0, 0)), float(size.get(1, 0))
@@ -69,8 +69,9 @@ def learn_lexicon(rows: DataFrame, most: int = 3000) -> dict:
 
     ratio = 2 * (term(F.col("toxic"), both * toxic / (clean + toxic)) + term(F.col("clean"), both * clean / (clean + toxic)))
     marked = _support(rows).filter(F.col("toxic") / toxic > 5 * F.col("clean") / clean).withColumn("ratio", ratio)
-    best = marked.filter("ratio > 12").orderBy(F.desc("ratio"), "stem").limit(most).collect()
-    return {r["stem"]: STRONG if r["ratio"] > 25 else WEAK for r in best}
+    marked = marked.withColumn("strong", (F.col("ratio") > 25) & (F.col("toxic") / toxic > 50 * F.col("clean") / clean))
+    best = marked.filter("ratio > 12").orderBy(F.desc("strong"), F.desc("ratio"), "stem").limit(most).collect()
+    return {r["stem"]: STRONG if r["strong"] else WEAK for r in best}
 
 
 def word_code(word: str, lexicon: dict) -> int:
