@@ -88,10 +88,10 @@ def current_records(records: DataFrame) -> DataFrame:
 
     Order of preference: latest ``ingested_at``, then larger ``sale_amount``
     with NULL last, then the remaining columns (so the choice never depends on
-    row order; records tied on the first two are copies).  Implemented as a
-    hash aggregation of ``max(struct)``: map-side partial aggregation
-    collapses re-delivered copies before the shuffle, so a key with very many
-    copies costs no more than one row per map task.
+    row order; records tied on the first two are copies).  An aggregation of
+    ``max(struct)``, for which Spark sorts by key.  Partial aggregation merges
+    re-delivered copies before the shuffle, so a key with very many copies
+    costs no more than one row per map task.
     """
     present = [c for c in PANEL_COLUMNS if c in records.columns]
     rest = [c for c in present if c not in KEY and c not in ("ingested_at", "sale_amount")]
@@ -104,7 +104,7 @@ def current_records(records: DataFrame) -> DataFrame:
     return reduced.select(*[F.col(c) if c in KEY else F.col(f"_rec.{c}").alias(c) for c in present])
 
 
-def clean_panel(raw: DataFrame, columns=None) -> DataFrame:
+def clean_panel(raw: DataFrame, columns=None, by_series: bool = False) -> DataFrame:
     """The clean panel: valid records reduced to the current one per key.
 
     With ``columns``, only those panel columns (plus the key, ``ingested_at``
@@ -112,8 +112,12 @@ def clean_panel(raw: DataFrame, columns=None) -> DataFrame:
     array are rewritten after the reduction, on the shuffled (parallel)
     partitions; they cannot change which record wins, since records tied on
     ``ingested_at`` and ``sale_amount`` are copies.
+
+    With ``by_series``, records are dealt out by store and product before the
+    reduction, so that windows over a series need no further shuffle or sort.
     """
-    reduced = current_records(valid_records(raw, columns, arrays=False))
+    records = valid_records(raw, columns, arrays=False)
+    reduced = current_records(records.repartition("store_id", "product_id") if by_series else records)
     if "hours_sale" in reduced.columns:
         reduced = reduced.withColumn("hours_sale", nan_to_null_array(F.col("hours_sale")))
     return reduced

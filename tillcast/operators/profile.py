@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.schema import KEY, NUMERIC_COLUMNS
+from tillcast.session import cut_lineage
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -115,7 +116,8 @@ def exact_quantiles(panel: DataFrame, cols, qs=QUARTILES, partitions: int | None
     """
     spark = panel.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = (
+    # Both branches below number the ranges, so they must read one and the same partitioning.
+    counts = cut_lineage(
         _long_values(panel, cols)
         .groupBy("ci", "v")
         .agg(F.count(F.lit(1)).alias("cnt"))

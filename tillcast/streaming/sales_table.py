@@ -43,14 +43,14 @@ def read_current(spark: SparkSession, table_dir: str, days=None) -> DataFrame:
 
 
 def content_batch_id(raw: DataFrame) -> str:
-    """A batch id fixed by the batch's rows, so merging the same batch again rewrites one folder."""
-    row = raw.agg(
-        F.max("ingested_at").alias("t"),
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.xxhash64(*[F.col(c) for c in raw.columns])).alias("h"),
-    ).first()
+    """A batch id fixed by all rows of a batch, so merging the same batch again rewrites one folder.
+
+    Two sums of row hashes with different seeds, 128 bits together, tell batches apart whatever their order.
+    """
+    sums = [F.sum(F.xxhash64(F.lit(seed), *[F.col(c) for c in raw.columns]).cast("decimal(38,0)")) for seed in (1, 2)]
+    row = raw.agg(F.max("ingested_at").alias("t"), F.count(F.lit(1)).alias("n"), *sums).first()
     stamp = row["t"].strftime("%Y%m%dT%H%M%S%f") if row["t"] else "none"
-    return f"{stamp}-{row['n']}-{row['h'] or 0}"
+    return "-".join([stamp, str(row["n"]), *(f"{int(h or 0) % 2**64:016x}" for h in row[2:])])
 
 
 def upsert_daily_sales(spark: SparkSession, table_dir: str, quarantine_dir: str, raw_batch: DataFrame,
