@@ -18,8 +18,3 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, days: int = 30,
     log = backtest.walk_forward(rows, days, settings, parallelism).persist()
     reports.write_csv_report(log, f"{run_dir(spark, 'backtest')}/stream_results.csv", order_by=["dt"])
     return log
-
-
-def walk_forward_backtest_quick(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same backtest with 20-round daily refits, for a quick run on one machine."""
-    return walk_forward_backtest(spark, tables_dir, settings=models.HISTGB_BACKTEST_QUICK)
