@@ -245,3 +245,29 @@ def forecast_bias_by_horizon(latest: DataFrame, panel: DataFrame) -> DataFrame:
         F.avg(F.col("p") - F.col("y")).alias("bias"),
         F.avg(F.abs(F.col("p") - F.col("y"))).alias("mae"),
     )
+
+
+def champion_forecast(latest: DataFrame, panel: DataFrame) -> DataFrame:
+    """One forecast per series and day: that of the model with the lowest mean absolute error so far.
+
+    Only days before the forecast day count, so later sales never change a
+    row.  A model without a scored forecast comes last, and errors within 1e-9
+    of the lowest are equal, in which case the first model name wins.  One
+    shuffle by series serves the running errors and the choice.
+    """
+    issued = latest.filter(F.col("pred").isNotNull()).select(
+        "store_id", "product_id", F.col("target_dt").alias("dt"), "model", "pred"
+    )
+    sales = panel.select("store_id", "product_id", "dt", "sale_amount")
+    rows = issued.repartition("store_id", "product_id").join(sales, ["store_id", "product_id", "dt"], "left")
+    earlier = Window.partitionBy("store_id", "product_id", "model").orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("past_error", F.avg(F.abs(F.col("pred") - F.col("sale_amount"))).over(earlier))
+    same_day = Window.partitionBy("store_id", "product_id", "dt")
+    rows = rows.withColumn("_lowest", F.min("past_error").over(same_day))
+    among_best = F.coalesce(F.col("past_error") <= F.col("_lowest") + 1e-9, F.col("_lowest").isNull())
+    best = F.min(F.when(among_best, F.struct("model", "pred", "past_error")))
+    return (
+        rows.groupBy("store_id", "product_id", "dt")
+        .agg(best.alias("_best"), F.count(F.lit(1)).cast("int").alias("n_models"))
+        .select("store_id", "product_id", "dt", "_best.model", "_best.pred", "_best.past_error", "n_models")
+    )

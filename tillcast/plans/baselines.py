@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import baselines, daily
 from tillcast.plans.common import SALES, clean_panel
-from tillcast.session import run_dir
+from tillcast.session import cut_lineage, run_dir
 from tillcast.sources import reports
 
 
@@ -40,7 +40,7 @@ def run_baselines(spark: SparkSession, panel: DataFrame, out_dir: str) -> tuple[
     Daily totals are cut from lineage once (they are one row per day) and both
     outputs are also written as CSV reports under ``out_dir``.
     """
-    totals = daily.daily_totals(panel).cache()
+    totals = cut_lineage(daily.daily_totals(panel))
     scores = baselines.baseline_scores(totals)
     comparison = baselines.baseline_comparison(totals)
     reports.write_csv_report(scores, f"{out_dir}/baseline_scores.csv")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import daily, dimensions, profile
 from tillcast.plans.common import SALES, clean_panel
-from tillcast.session import run_dir
+from tillcast.session import cut_lineage, run_dir
 from tillcast.sources import reports, tables
 
 
@@ -59,9 +59,9 @@ def temperature_sales_sample(spark: SparkSession, tables_dir: str, n: int = 1000
 def run_eda(spark: SparkSession, panel: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """The exploratory job over a clean panel; writes each profile as a CSV report.
 
-    The panel is persisted once so the nine profiles share a single scan.
+    The panel is stored once so that all profiles share a single scan.
     """
-    panel = panel.persist()
+    panel = cut_lineage(panel)
     outputs = {
         "table_profile": profile.table_profile(panel),
         "null_counts": profile.null_counts(panel),

@@ -83,3 +83,8 @@ def append_history(spark: SparkSession, tables_dir: str, model: str = "gbt_daily
 def forecast_bias_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean signed and absolute error of issued forecasts per model and lead time."""
     return evaluate.forecast_bias_by_horizon(_latest(spark, tables_dir), clean_panel(spark, tables_dir, SALES))
+
+
+def champion_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series and day the forecast of the model that has been closest so far."""
+    return evaluate.champion_forecast(_latest(spark, tables_dir), clean_panel(spark, tables_dir, SALES))

@@ -162,3 +162,23 @@ SELECT l.model, l.horizon_days, CAST(count(*) AS BIGINT) AS n, avg(l.pred - c.sa
 FROM latest l JOIN clean c ON l.store_id = c.store_id AND l.product_id = c.product_id AND l.target_dt = c.dt
 WHERE c.sale_amount IS NOT NULL AND l.pred IS NOT NULL
 GROUP BY l.model, l.horizon_days"""
+
+# Of the models that forecast a series and day, the one with the lowest mean absolute error on earlier days.
+CHAMPION_FORECAST_SQL = f"""WITH {_CTES},
+issued AS (
+  SELECT l.store_id, l.product_id, l.target_dt AS dt, l.model, l.pred FROM latest l WHERE l.pred IS NOT NULL
+),
+past AS (
+  SELECT i.store_id, i.product_id, i.dt, i.model, i.pred,
+         (SELECT avg(abs(s.p - s.y)) FROM scored s WHERE s.store_id = i.store_id AND s.product_id = i.product_id
+            AND s.model = i.model AND s.dt < i.dt) AS past_error
+  FROM issued i
+),
+ranked AS (
+  SELECT *, min(past_error) OVER (PARTITION BY store_id, product_id, dt) AS lowest,
+         CAST(count(*) OVER (PARTITION BY store_id, product_id, dt) AS INTEGER) AS n_models
+  FROM past
+)
+SELECT store_id, product_id, dt, model, pred, past_error, n_models FROM ranked
+WHERE lowest IS NULL OR past_error <= lowest + 1e-9
+QUALIFY row_number() OVER (PARTITION BY store_id, product_id, dt ORDER BY model) = 1"""

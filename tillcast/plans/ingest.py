@@ -24,8 +24,12 @@ class PanelStore:
 
 
 def write_panel(panel: DataFrame, path: str) -> None:
-    """Writes the clean panel partitioned by day, replacing the table at ``path``."""
-    panel.select(*PANEL_COLUMNS).write.mode("overwrite").partitionBy("dt").parquet(path)
+    """Writes the clean panel partitioned by day, replacing the table at ``path``.
+
+    Rows are gathered by day first, in partitions of even size, so the number of files follows the
+    volume of data and not the number of tasks.
+    """
+    panel.select(*PANEL_COLUMNS).hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(path)
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Model queries and the training job.
 
-Fitted models are kept per tables folder for the life of the Python process,
-so queries that share a model (predictions, importances, the model store, the
-forecast) fit it once.
+Fitted models are kept for the life of the Python process, per tables folder
+and state of its sales files, so queries that share a model (predictions,
+importances, the model store, the forecast) fit it once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from tillcast.operators import additive, baselines, daily, evaluate, explain, features, forecast, model_store, models
 from tillcast.plans.common import SALES, clean_panel, feature_table
 from tillcast.schema import KEY
-from tillcast.session import run_dir
+from tillcast.session import cut_lineage, run_dir
 from tillcast.sources import reports, tables
 
 _FITTED: dict[tuple, PipelineModel] = {}
@@ -25,7 +27,11 @@ def split_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.with_holdout_split(features.feature_matrix(feature_table(spark, tables_dir)))
 
 
-def _memo(key, fit):
+def _memo(spark, tables_dir, kind, settings, fit):
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        tables.table_path(tables_dir, tables.SALES))
+    state = files.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]
+    key = (tables_dir, state, kind, settings)
     if key not in _FITTED:
         _FITTED[key] = fit()
     return _FITTED[key]
@@ -34,20 +40,20 @@ def _memo(key, fit):
 def histgb_model(spark: SparkSession, tables_dir: str, settings=models.HISTGB) -> PipelineModel:
     """The histogram-boosted model fitted on the train split."""
     rows = split_matrix(spark, tables_dir)
-    return _memo((tables_dir, "histgb", settings), lambda: models.fit_gbt(rows.filter("split = 'train'"), settings))
+    return _memo(spark, tables_dir, "histgb", settings, lambda: models.fit_gbt(rows.filter("split = 'train'"), settings))
 
 
 def histgb_model_all(spark: SparkSession, tables_dir: str, settings=models.HISTGB) -> PipelineModel:
     """The histogram-boosted model fitted on every trainable row (for forecasting)."""
     rows = features.feature_matrix(feature_table(spark, tables_dir))
-    return _memo((tables_dir, "histgb_all", settings), lambda: models.fit_gbt(rows, settings))
+    return _memo(spark, tables_dir, "histgb_all", settings, lambda: models.fit_gbt(rows, settings))
 
 
 def early_stop_model(spark: SparkSession, tables_dir: str, settings=models.XGBOOST) -> PipelineModel:
     """The deeper model, early-stopped on the valid split."""
     rows = split_matrix(spark, tables_dir)
     return _memo(
-        (tables_dir, "xgboost", settings),
+        spark, tables_dir, "xgboost", settings,
         lambda: models.fit_gbt_early_stop(rows.filter("split = 'train'"), rows.filter("split = 'valid'"), settings),
     )
 
@@ -69,23 +75,28 @@ def gbt_fit_early_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def active_model(spark: SparkSession, tables_dir: str, models_root: str | None = None, train_rows: str = "train"):
-    """The model of the registry's choice when it loads, else a freshly fitted histgb model.
+def choose_model(spark: SparkSession, tables_dir: str, models_root: str | None = None, train_rows: str = "train",
+                 registry: DataFrame | None = None) -> tuple[str, str, PipelineModel]:
+    """(type, 'load' or 'train', model): the preferred registered model that loads, else a fresh histgb model.
 
-    ``train_rows`` picks what a fresh model is fitted on: the train split
-    ('train', as for scoring) or every trainable row ('all', as for forecasting).
+    ``registry`` lists the artifacts below ``models_root``; by default it is
+    the registry table of the tables folder.  ``train_rows`` picks what a fresh
+    model is fitted on: the train split ('train', as for scoring) or every
+    trainable row ('all', as for forecasting).
     """
-    choice = model_store.resolve_active_model(tables.registry(spark, tables_dir)).first()
-    loaded = model_store.try_load(spark, models_root, choice)
-    if loaded is not None:
-        return loaded
-    return histgb_model_all(spark, tables_dir) if train_rows == "all" else histgb_model(spark, tables_dir)
+    if models_root:
+        found = registry if registry is not None else tables.registry(spark, tables_dir)
+        loaded = model_store.load_preferred(spark, found, models_root)
+        if loaded is not None:
+            return loaded[0], "load", loaded[1]
+    fitted = histgb_model_all(spark, tables_dir) if train_rows == "all" else histgb_model(spark, tables_dir)
+    return model_store.TRAIN_TYPE, "train", fitted
 
 
 def batch_predict(spark: SparkSession, tables_dir: str, models_root: str | None = None) -> DataFrame:
     """Every trainable feature row scored by the active model: key and pred."""
     rows = features.feature_matrix(feature_table(spark, tables_dir))
-    return models.predict(active_model(spark, tables_dir, models_root), rows, keep=KEY)
+    return models.predict(choose_model(spark, tables_dir, models_root)[2], rows, keep=KEY)
 
 
 def resolve_active_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,17 +195,31 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def train_compare_models(spark: SparkSession, tables_dir: str, forecast_report: str | None = None) -> DataFrame:
-    """The training job: leaderboard, saved preferred model, and the reports.
-
-    Writes the model and its sidecar, the leaderboard (by RMSE), and the daily
-    history report under a fresh run folder; when ``forecast_report`` names an
-    existing 14-day forecast report (dt, pred), also the history-plus-forecast
-    report.
+def train_and_register(spark: SparkSession, tables_dir: str, models_root: str) -> None:
+    """Fits both tree models, saves them below ``models_root`` and enters them in its registry."""
+    cutoff = split_matrix(spark, tables_dir).select("cutoff").first()["cutoff"]
+    for artifact, model, stored_type in (
+        ("histgb", histgb_model(spark, tables_dir), model_store.HISTGB_TYPE),
+        ("xgboost", early_stop_model(spark, tables_dir), model_store.EARLY_STOP_TYPE),
+    ):
+        path = f"{artifact}-{uuid.uuid4().hex[:12]}"
+        model_store.save_model(spark, model, f"{models_root}/{path}", cutoff, stored_type)
+        model_store.register_model(spark, models_root, path, artifact)
+
+
+def train_compare_models(spark: SparkSession, tables_dir: str, forecast_report: str | None = None,
+                         models_root: str | None = None) -> DataFrame:
+    """The training job: leaderboard, saved and registered models, and the reports.
+
+    Both tree models go to ``models_root``, from where the forecast job loads
+    them; by default that is the run's own folder.  The leaderboard (by RMSE)
+    and the daily history report are written under a fresh run folder; when
+    ``forecast_report`` names an existing 14-day forecast report (dt, pred),
+    also the history-plus-forecast report.
     """
     root = run_dir(spark, "train")
-    board = compare_models(spark, tables_dir).persist()
-    save_preferred_model(spark, tables_dir, f"{root}/model")
+    board = cut_lineage(compare_models(spark, tables_dir))
+    train_and_register(spark, tables_dir, models_root or f"{root}/models")
     reports.write_csv_report(board.drop("_o"), f"{root}/model_comparison.csv", order_by=["RMSE"])
     totals = daily.daily_totals(clean_panel(spark, tables_dir, SALES))
     reports.write_csv_report(totals, f"{root}/forecast_daily.csv", order_by=["dt"])

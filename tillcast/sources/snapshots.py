@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +28,14 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     file content is read.  ``path`` is relative to ``root``; ``n_rows`` is the
     number in the file name after its last underscore, NULL if there is none.
     """
-    base = root.rstrip("/") + "/"
+    base = urlparse(root).path.rstrip("/") + "/"
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(root)
         .select("path", "modificationTime", "length")
     )
-    rel = F.regexp_replace(F.col("path"), "^(file:)?" + re.escape(base.split(":", 1)[-1]), "")
+    rel = F.regexp_replace(F.col("path"), "^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/]*)?" + re.escape(base), "")
     return listing.select(
         rel.alias("path"),
         F.col("modificationTime").alias("modified_at"),
@@ -57,6 +58,25 @@ def latest_snapshot(files: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFra
     return newest
 
 
+def list_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """As :func:`list_files`, but a Parquet table stored as a folder of files is one entry.
+
+    It counts as modified when its newest file was.
+    """
+    files = list_files(spark, root).withColumn("path", F.regexp_replace("path", r"\.parquet/.*$", ".parquet"))
+    return files.groupBy("path").agg(
+        F.max("modified_at").alias("modified_at"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.regexp_extract("path", r"_([0-9]+)\.[^/]*$", 1).try_cast("bigint").alias("n_rows"),
+    )
+
+
+def read_latest_snapshot(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """All rows of the newest snapshot below ``root`` that matches ``pattern``; fails when none does."""
+    newest = latest_snapshot(list_snapshots(spark, root), pattern).first()
+    return spark.read.parquet(f"{root.rstrip('/')}/{newest['path']}")
+
+
 def snapshot_path(root: str, n_rows: int) -> str:
     return f"{root.rstrip('/')}/train_sample_{n_rows}.parquet"
 
