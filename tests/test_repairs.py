@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from rows import frame, raw
 from tillcast.operators import additive, models, profile
+from tillcast.plans.ingest import PanelStore, ingest_to
+from tillcast.plans.panel_load import merge_landed
 from tillcast.schema import FEATURES
-from tillcast.streaming import sales_table
 
 
 def test_batches_that_share_most_rows_are_all_kept(spark):
     x, a, b = (raw(1, p, "2025-01-06", float(p)) for p in (1, 2, 3))
     for order in ([[x, a], [x, b]], [[x, b], [x, a]], [[x, a], [x, b], [x, a]]):
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        store = PanelStore(f"{root}/t", f"{root}/q")
+        ingest_to(spark, frame(spark, []), store)
         for batch in order:
-            table = sales_table.upsert_daily_sales(spark, f"{root}/t", f"{root}/q", frame(spark, batch))
+            table = merge_landed(spark, store, frame(spark, batch))
         assert sorted(r["product_id"] for r in table.collect()) == [1, 2, 3]
 
 

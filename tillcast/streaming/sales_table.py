@@ -40,26 +40,3 @@ def read_current(spark: SparkSession, table_dir: str, days=None) -> DataFrame:
     if days is not None:
         stored = stored.filter(F.col("dt").isin(list(days)))
     return ingest.current_records(stored.select(*PANEL_COLUMNS))
-
-
-def content_batch_id(raw: DataFrame) -> str:
-    """A batch id fixed by all rows of a batch, so merging the same batch again rewrites one folder.
-
-    Two sums of row hashes with different seeds, 128 bits together, tell batches apart whatever their order.
-    """
-    sums = [F.sum(F.xxhash64(F.lit(seed), *[F.col(c) for c in raw.columns]).cast("decimal(38,0)")) for seed in (1, 2)]
-    row = raw.agg(F.max("ingested_at").alias("t"), F.count(F.lit(1)).alias("n"), *sums).first()
-    stamp = row["t"].strftime("%Y%m%dT%H%M%S%f") if row["t"] else "none"
-    return "-".join([stamp, str(row["n"]), *(f"{int(h or 0) % 2**64:016x}" for h in row[2:])])
-
-
-def upsert_daily_sales(spark: SparkSession, table_dir: str, quarantine_dir: str, raw_batch: DataFrame,
-                       batch_id: str | None = None) -> DataFrame:
-    """Merges newly landed raw records into the stored table; returns the table after the merge.
-
-    A later ``ingested_at`` replaces the stored record of the same key; new
-    keys are inserted; invalid-day rows are quarantined.  Merging the same
-    batch twice, or several batches in any order, gives the same table.
-    """
-    write_batch(raw_batch, table_dir, quarantine_dir, batch_id or content_batch_id(raw_batch))
-    return read_current(spark, table_dir)
