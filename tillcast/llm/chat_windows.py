@@ -21,7 +21,7 @@ from tillcast.llm.packing import byte_level_encoder
 START, END = "<|im_start|>", "<|im_end|>"
 _ESCAPE, _UNESCAPE = re.compile(r"<(\\*)\|"), re.compile(r"<\\(\\*)\|")
 _TURN = re.compile(r"<\|im_start\|>(.*?)<\|im_end\|>\n", re.S)
-WINDOW_SCHEMA = ("conversation {0}, window int, formatted string, first_turn int, n_repeated int, n_tokens int, "
+WINDOW_SCHEMA = ("conversation string, window int, formatted string, first_turn int, n_repeated int, n_tokens int, "
                  "loss_spans array<struct<start:int,end:int>>")
 
 
@@ -94,7 +94,8 @@ def format_conversations(turns: DataFrame, vocabulary: str, conversation: str =
     leave that task together and in order.
     """
     kind = turns.schema[conversation].dataType.simpleString()
-    rows = turns.select(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"),
+    # Keys travel as text: pandas would round large numbers beside nulls.
+    rows = turns.select(F.col(conversation).cast("string").alias("conversation"), F.col(turn).alias("turn"),
                         F.coalesce(F.col(role).cast("string"), F.lit("")).alias("role"),
                         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
 
@@ -137,4 +138,4 @@ def format_conversations(turns: DataFrame, vocabulary: str, conversation: str =
 
     names = ["conversation", "window", "formatted", "first_turn", "n_repeated", "n_tokens", "loss_spans"]
     ordered = rows.repartition("conversation").sortWithinPartitions("conversation", "turn", "role", "text")
-    return ordered.mapInPandas(write, WINDOW_SCHEMA.format(kind))
+    return ordered.mapInPandas(write, WINDOW_SCHEMA).withColumn("conversation", F.col("conversation").cast(kind))

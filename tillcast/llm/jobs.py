@@ -1,6 +1,6 @@
 """The text operators applied to the tables of a data folder.
 
-Each job takes ``(spark, tables_dir)``.  The vocabulary of the token counts is
+Each job takes ``(spark, tables_dir)``, or the DataFrame that it works on.  The vocabulary of the token counts is
 ``byte_bpe_50k.json`` in the folder named by the environment variable
 ``TOKENIZER_DIR``, which every executor needs too.
 """
@@ -88,9 +88,9 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
-def chat_window_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def chat_window_digests(turns: DataFrame) -> DataFrame:
     """Conversations read back from their formatted windows, as counts and SHA-256 digests."""
-    return digest_windows(chat_windows.format_conversations(read_table(spark, tables_dir, "conversations"), vocabulary()))
+    return digest_windows(chat_windows.format_conversations(turns, vocabulary()))
 
 
 def digest_windows(windows: DataFrame) -> DataFrame:
@@ -128,8 +128,11 @@ def digest_windows(windows: DataFrame) -> DataFrame:
             yield pd.DataFrame([row()], columns=names)
 
     kind = windows.schema["conversation"].dataType.simpleString()
-    return windows.mapInPandas(digest, f"conv_id {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, "
-                                       "loss_sha256 string, formatted_chars bigint")
+    # Keys travel as text: pandas would round large numbers beside nulls.
+    digests = windows.withColumn("conversation", F.col("conversation").cast("string")).mapInPandas(
+        digest, "conv_id string, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+                "formatted_chars bigint")
+    return digests.withColumn("conv_id", F.col("conv_id").cast(kind))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

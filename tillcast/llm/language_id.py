@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -23,14 +24,14 @@ _SCALE = 30.0
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """For every code point of the basic plane, itself if it is a letter and else a space."""
-    return np.array([c if chr(c).isalpha() else 32 for c in range(1 << 16)], np.uint32)
+    """For every code point, itself if it is a letter and else a space."""
+    return np.array([c if chr(c).isalpha() else 32 for c in range(sys.maxunicode + 1)], np.uint32)
 
 
 def ngram_buckets(text: str) -> np.ndarray:
     """The buckets of all n-grams of a lower-cased text, by rows of length 1 to 3; letters and single spaces count."""
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    points = np.where(points < 1 << 16, _letters()[points & 0xFFFF], points)
+    points = _letters()[points]
     space = points == 32
     points = points[~(space & np.r_[False, space[:-1]])]
     out, key = [], np.zeros(len(points), np.uint32)

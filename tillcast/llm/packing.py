@@ -48,8 +48,9 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, key: str = "doc_id", text
     and ``token_ids``, little-endian unsigned numbers of ``id_bytes`` bytes; 2
     are enough for vocabularies of up to 65,536 ids.
     """
-    kept = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    kind = kept.schema["doc"].dataType.simpleString()
+    # Keys travel as text: pandas would round large numbers beside nulls.
+    kept = docs.select(F.col(key).cast("string").alias("doc"), F.col(text).alias("text"))
+    kind = docs.schema[key].dataType
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, kind = byte_level_encoder(vocabulary), f"<u{id_bytes}"
@@ -67,8 +68,8 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, key: str = "doc_id", text
             yield pd.DataFrame(rows, columns=names)
 
     names = ["doc", "piece", "start", "length", "token_ids"]
-    pieces = kept.mapInPandas(cut, f"doc {kind}, piece int, start bigint, length bigint, token_ids binary")
-    return pieces.withColumnRenamed("doc", key)
+    pieces = kept.mapInPandas(cut, "doc string, piece int, start bigint, length bigint, token_ids binary")
+    return pieces.select(F.col("doc").cast(kind).alias(key), "piece", "start", "length", "token_ids")
 
 
 class OpenBins:
