@@ -27,9 +27,12 @@ def normalize_model_name(c):
     return F.lower(strip_ws(c))
 
 
-def latest_submissions(subs: DataFrame) -> DataFrame:
+def latest_submissions(subs: DataFrame, per_horizon: bool = False) -> DataFrame:
     """The current forecast per (model, store_id, product_id, target_dt).
 
+    With ``per_horizon`` there is one for each ``horizon_days`` too, so that a
+    forecast issued again replaces only the one with the same lead time.
+
     Latest ``issued_at`` wins, ties go to the larger ``submission_id``; re-sent
     copies collapse.  NaN predictions become NULL.  A hash aggregation of
     ``max(struct)`` keeps the reduction map-side combinable.
@@ -41,8 +44,9 @@ def latest_submissions(subs: DataFrame) -> DataFrame:
         nan_to_null(F.col("pred")).alias("pred"),
         F.col("horizon_days").alias("horizon_days"),
     )
+    horizon = [F.col("horizon_days").alias("_horizon")] if per_horizon else []
     reduced = subs.withColumn("model", normalize_model_name(F.col("model_name"))).groupBy(
-        *SUBMISSION_KEY
+        *SUBMISSION_KEY, *horizon
     ).agg(F.max(ranked).alias("_s"))
     return reduced.select(
         *SUBMISSION_KEY,
@@ -271,3 +275,43 @@ def champion_forecast(latest: DataFrame, panel: DataFrame) -> DataFrame:
         .agg(best.alias("_best"), F.count(F.lit(1)).cast("int").alias("n_models"))
         .select("store_id", "product_id", "dt", "_best.model", "_best.pred", "_best.past_error", "n_models")
     )
+
+
+def daily_errors(issued: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per model, lead time and day: scored rows, summed errors (forecast minus sales) and summed absolute errors.
+
+    Days that have forecasts but no scored row are kept with ``n_rows`` 0.
+    """
+    actual = panel.select("store_id", "product_id", "dt", "sale_amount")
+    rows = issued.withColumnRenamed("target_dt", "dt").join(actual, ["store_id", "product_id", "dt"], "left")
+    error = F.col("pred") - F.col("sale_amount")
+    return rows.groupBy("model", "horizon_days", "dt").agg(
+        F.count(error).alias("n_rows"), F.sum(error).alias("error"), F.sum(F.abs(error)).alias("abs_error")
+    )
+
+
+def forecast_drift(errors: DataFrame, recent_days: int = 7) -> DataFrame:
+    """Running errors per model and lead time, with an alert where the bias leaves its earlier level.
+
+    ``errors`` comes from :func:`daily_errors`.  The mean of the last
+    ``recent_days`` daily biases is compared with the mean of all days before
+    them; a difference above two standard errors is an alert, once there are
+    two earlier days.  Only days with scored rows count, and later days never
+    change a row.
+    """
+    group = Window.partitionBy("model", "horizon_days").orderBy("dt")
+    so_far = group.rowsBetween(Window.unboundedPreceding, 0)
+    recent = group.rowsBetween(1 - recent_days, 0)
+    before = group.rowsBetween(Window.unboundedPreceding, -recent_days)
+    bias = F.col("error") / F.col("n_rows")
+    rows = errors.filter(F.col("n_rows") > 0).select(
+        "model", "horizon_days", "dt", "n_rows",
+        (F.sum("error").over(so_far) / F.sum("n_rows").over(so_far)).alias("bias_to_date"),
+        (F.sum("abs_error").over(so_far) / F.sum("n_rows").over(so_far)).alias("mae_to_date"),
+        F.avg(bias).over(recent).alias("recent_bias"),
+        F.avg(bias).over(before).alias("prior_bias"),
+        F.stddev_samp(bias).over(before).alias("_spread"),
+    )
+    limit = 2 * F.col("_spread") / F.sqrt(F.lit(float(recent_days))) + 1e-9
+    moved = F.abs(F.col("recent_bias") - F.col("prior_bias")) > limit
+    return rows.withColumn("alert", F.coalesce(moved, F.lit(False))).drop("_spread")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators import evaluate
 from tillcast.plans.common import SALES, clean_panel, latest_submissions as _latest
 from tillcast.session import run_dir
-from tillcast.sources import reports
+from tillcast.sources import reports, tables
 
 AS_OF_START = "2025-03-10"
 AS_OF_END = "2025-03-20"
@@ -88,3 +88,9 @@ def forecast_bias_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
 def champion_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series and day the forecast of the model that has been closest so far."""
     return evaluate.champion_forecast(_latest(spark, tables_dir), clean_panel(spark, tables_dir, SALES))
+
+
+def forecast_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's running error per lead time, and the days on which its bias has drifted."""
+    issued = evaluate.latest_submissions(tables.submissions(spark, tables_dir), per_horizon=True)
+    return evaluate.forecast_drift(evaluate.daily_errors(issued, clean_panel(spark, tables_dir, SALES)))

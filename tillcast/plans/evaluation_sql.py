@@ -182,3 +182,39 @@ ranked AS (
 SELECT store_id, product_id, dt, model, pred, past_error, n_models FROM ranked
 WHERE lowest IS NULL OR past_error <= lowest + 1e-9
 QUALIFY row_number() OVER (PARTITION BY store_id, product_id, dt ORDER BY model) = 1"""
+
+# Daily biases per model and lead time; the last 7 days with rows against all before them.
+FORECAST_DRIFT_SQL = rf"""WITH {PANEL_CTES},
+issued AS (
+  SELECT lower(regexp_replace(model_name, '^\s+|\s+$', '', 'g')) AS model, horizon_days, store_id, product_id, target_dt,
+         CASE WHEN isnan(pred) THEN NULL ELSE pred END AS pred
+  FROM forecast_submissions
+  QUALIFY row_number() OVER (PARTITION BY lower(regexp_replace(model_name, '^\s+|\s+$', '', 'g')), horizon_days,
+                                          store_id, product_id, target_dt
+                             ORDER BY issued_at DESC, submission_id DESC) = 1
+),
+errors AS (
+  SELECT i.model, i.horizon_days, c.dt, i.pred - c.sale_amount AS e
+  FROM issued i JOIN clean c ON i.store_id = c.store_id AND i.product_id = c.product_id AND i.target_dt = c.dt
+  WHERE i.pred IS NOT NULL AND c.sale_amount IS NOT NULL
+),
+day_sums AS (
+  SELECT model, horizon_days, dt, CAST(count(*) AS BIGINT) AS n_rows, sum(e) AS total, sum(abs(e)) AS off
+  FROM errors GROUP BY model, horizon_days, dt
+),
+days AS (
+  SELECT model, horizon_days, dt, n_rows, total / n_rows AS bias, row_number() OVER w AS nr,
+         sum(total) OVER w / sum(n_rows) OVER w AS bias_to_date, sum(off) OVER w / sum(n_rows) OVER w AS mae_to_date
+  FROM day_sums WINDOW w AS (PARTITION BY model, horizon_days ORDER BY dt)
+),
+compared AS (
+  SELECT d.model, d.horizon_days, d.dt, d.n_rows, d.bias_to_date, d.mae_to_date,
+         avg(p.bias) FILTER (WHERE p.nr > d.nr - 7) AS recent_bias,
+         avg(p.bias) FILTER (WHERE p.nr <= d.nr - 7) AS prior_bias,
+         stddev_samp(p.bias) FILTER (WHERE p.nr <= d.nr - 7) AS s
+  FROM days d JOIN days p ON p.model = d.model AND p.horizon_days IS NOT DISTINCT FROM d.horizon_days AND p.nr <= d.nr
+  GROUP BY ALL
+)
+SELECT model, horizon_days, dt, n_rows, bias_to_date, mae_to_date, recent_bias, prior_bias,
+       coalesce(abs(recent_bias - prior_bias) > 2 * s / sqrt(7) + 1e-9, false) AS alert
+FROM compared"""

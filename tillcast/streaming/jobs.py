@@ -25,6 +25,9 @@ from tillcast.schema import PANEL_COLUMNS, RAW_SALES_SCHEMA
 from tillcast.streaming import sales_table
 
 BATCH_COL = sales_table.BATCH_COL
+ERRORS_SCHEMA = "model string, horizon_days int, dt date, n_rows bigint, error double, abs_error double"
+DRIFT_SCHEMA = ("model string, horizon_days int, dt date, n_rows bigint, bias_to_date double, mae_to_date double, "
+                "recent_bias double, prior_bias double, alert boolean")
 
 
 def _batch_name(batch_id: int) -> str:
@@ -99,6 +102,44 @@ def _day_log(spark: SparkSession, panel: DataFrame, latest: DataFrame, days: lis
     )
 
 
+def start_forecast_monitor(raw_stream: DataFrame, forecasts: DataFrame, root: str) -> StreamingQuery:
+    """Keeps each model's running errors and drift alerts up to date as sales arrive.
+
+    ``forecasts`` holds the issued forecasts, one per model, lead time, series
+    and day.  A micro-batch scores the days that it touched again, from their
+    current records, and writes those to ``root/days``.  A correction changes
+    all later running errors, so the whole log is then derived anew from the
+    scored days: a row for each model, lead time and day.  It goes to
+    ``root/log`` and its alerts to ``root/alerts``, under the batch's id.
+    """
+    spark = raw_stream.sparkSession
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        name = _batch_name(batch_id)
+        current = sales_table.write_batch(batch, f"{root}/table", f"{root}/quarantine", name)
+        days = _touched_days(current)
+        if not days:
+            return
+        touched = forecasts.filter(F.col("target_dt").isin(days))
+        errors = evaluate.daily_errors(touched, sales_table.read_current(spark, f"{root}/table", days))
+        errors.write.mode("overwrite").parquet(f"{root}/days/{BATCH_COL}={name}")
+        stored = spark.read.schema(f"{ERRORS_SCHEMA}, {BATCH_COL} string").parquet(f"{root}/days")
+        log = evaluate.forecast_drift(_newest(stored, ["model", "horizon_days", "dt"]))
+        log.write.mode("overwrite").parquet(f"{root}/log/{BATCH_COL}={name}")
+        written = spark.read.schema(DRIFT_SCHEMA).parquet(f"{root}/log/{BATCH_COL}={name}")
+        written.filter("alert").write.mode("overwrite").parquet(f"{root}/alerts/{BATCH_COL}={name}")
+
+    return _start(raw_stream, step, f"{root}/checkpoint", "forecast_monitor")
+
+
+def read_forecast_monitor(spark: SparkSession, root: str, table: str = "log") -> DataFrame:
+    """The monitor's current ``log``, or its ``alerts``, as the last micro-batch left them."""
+    stored = spark.read.schema(f"{DRIFT_SCHEMA}, {BATCH_COL} string").parquet(f"{root}/{table}")
+    logged = spark.read.schema(f"{DRIFT_SCHEMA}, {BATCH_COL} string").parquet(f"{root}/log")
+    last = logged.agg(F.max(BATCH_COL)).first()[0]
+    return stored.filter(F.col(BATCH_COL) == last).drop(BATCH_COL)
+
+
 def _newest(df: DataFrame, keys: list[str]) -> DataFrame:
     """Each key's row from the newest batch folder."""
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
