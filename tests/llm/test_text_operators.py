@@ -280,3 +280,15 @@ def test_main_text_of_pages(spark, wrap):
     text = {r["page_id"]: r["text"] for r in got}
     assert all(text[i] == f"Head & line {i} One{i}two{i} three{i} four {i} Last <b> {i}" for i in range(12))
     assert text[20] == text[22] == "" and text[21].startswith("no markup & no end")
+
+
+def main_texts(spark, pages, host="one.example"):
+    rows = [(i, f"https://{host}/{i}", p) for i, p in enumerate(pages)]
+    got = html_templates.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    return [r["text"] for r in got.orderBy("page_id").collect()]
+
+
+def test_template_text_inside_articles_is_dropped(spark):
+    pages = [f"<body><article><h1>Head {i}</h1><p>First {i}<p>Shared passage<div class=box>Get our <a>letter</a></div>"
+             f"<p>Last {i}</article></body>" for i in range(8)]
+    assert main_texts(spark, pages) == [f"Head {i} First {i} Shared passage Last {i}" for i in range(8)]

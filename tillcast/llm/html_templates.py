@@ -1,16 +1,18 @@
 """Main text of web pages, found by deducing the templates of their hosts.
 
 After Arasu and Garcia-Molina, "Extracting structured data from web pages"
-(2003).  A page is a sequence of tokens: block elements and runs of text, each
-told apart by its names and ancestors.  Over the pages of a host a token has an
-occurrence vector, the number of times that each page has it.  Tokens with
-equal vectors form an equivalence class.  Frequent classes that hold an element
-are the host's template; since a token's ancestors are part of it and are at
-least as frequent, these classes nest.  All other text fills the slots.
+(2003).  A page is a sequence of tokens: block elements, told apart by their
+names and ancestors, and the texts in them.  Over the pages of a host a token
+has an occurrence vector, the number of times that each page has it.  Tokens
+with equal vectors form an equivalence class.  A text in one class with the
+element directly around it is there whenever the element is, and belongs to the
+host's template; all other text fills the slots.  A passage that some articles
+share stays, as their other paragraphs have the same element around them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
@@ -75,17 +77,20 @@ def _element(name: str, attributes: str) -> str:
     return f"{name}.{re.sub(r'[0-9]+', '', names).lower()}" if names else name
 
 
-def page_texts(page: str) -> list:
-    """The text runs of a page, each with the block elements around it and whether a block begins there.
+def page_blocks(page: str) -> tuple[list, Counter]:
+    """The texts of a page, each with the block elements around it, and how often the page has each element.
 
     Every block element is given by its path from the root, hashed, and its name.
     """
-    runs: list[tuple] = []
+    texts: list[tuple[list, tuple]] = []
+    seen: Counter = Counter()
     stack: list[tuple[int, str]] = []
     fresh = True
     for name, value in _tokens(page):
         if name is None:
-            runs.append((value, tuple(stack), fresh))
+            if fresh:
+                texts.append(([], tuple(stack)))
+            texts[-1][0].append(value)
             fresh = False
         elif name in INLINE:
             continue
@@ -98,13 +103,13 @@ def page_texts(page: str) -> list:
             element = _element(name, value)
             parent = stack[-1][0] if stack else 0
             stack.append((zlib.crc32(element.encode("utf-8", "surrogatepass"), parent), element))
-            runs.append((None, tuple(stack[-1:]), True))
+            seen[stack[-1][0]] += 1
         else:
             fresh = True
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][1].partition(".")[0] == name), None)
             if depth is not None:
                 del stack[depth:]
-    return runs
+    return [(text, around) for text, around in (("".join(parts), around) for parts, around in texts) if text.strip()], seen
 
 
 def is_aside(element: str) -> bool:
@@ -113,69 +118,74 @@ def is_aside(element: str) -> bool:
     return kind in ASIDE_ELEMENTS or any(part in ASIDE_NAMES for part in re.split(r"[^a-z]+", names))
 
 
-def text_token(text: str, stack: tuple) -> int:
-    """A text run as a token, told apart by the element around it."""
-    return zlib.crc32(" ".join(text.split()).encode("utf-8", "surrogatepass"), stack[-1][0] if stack else 0) + (1 << 32)
+def _hash(data: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "big", signed=True)
 
 
-def deduce_templates(pages: DataFrame, min_support: int = 3) -> DataFrame:
-    """The template of each host, as the array ``template`` of its tokens.
+def main_blocks(page: str) -> tuple[list, Counter]:
+    """The texts of a page that are in no aside, as (text, element, token), and how often the page has each element.
 
-    ``pages`` has ``host``, ``page`` (a number) and ``html``.  An occurrence
-    vector is kept as a sum over pages of a hash of the page and the number of
-    occurrences: it is added up in any order, within tasks first, and no task
-    needs all pages of a host.  A class is frequent if at least
-    ``min_support`` pages and a twentieth of the host's pages have it.  The
-    template under the host null comes from the pages of all hosts, for hosts
-    with few pages.
+    If the page has an article or main element with text, only texts inside
+    count.  A token stands for a text and the element directly around it.
+    """
+    texts, seen = page_blocks(page)
+    verdicts: dict[tuple, int] = {}
+    found: tuple[list, list] = ([], [])
+    for text, stack in texts:
+        if stack not in verdicts:
+            inside = any(element.partition(".")[0] in MAIN for _, element in stack)
+            verdicts[stack] = -1 if any(is_aside(element) for _, element in stack) else int(inside)
+        if verdicts[stack] >= 0:
+            element = stack[-1][0] if stack else 0
+            words = " ".join(text.split())
+            found[verdicts[stack]].append((words, element, _hash(f"{element} {words}".encode("utf-8", "surrogatepass"))))
+    return found[1] or found[0], seen
+
+
+def constant_texts(pages: DataFrame) -> DataFrame:
+    """For each page the elements directly around its main texts, and the texts that are in every one of their elements.
+
+    ``pages`` has ``site`` and ``page`` (numbers) and ``html``.  Returns
+    ``site``, ``page`` and ``tokens``, an array of ``element`` and ``text``; an
+    element itself has the text null.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for host, page, text in zip(batch["host"], batch["page"], filled(batch["html"])):
-                seen = Counter(stack[0][0] if value is None else text_token(value, stack)
-                               for value, stack, _ in page_texts(text) if value is None or value.strip())
-                rows += [(host, token, page, n) for token, n in seen.items()]
-            yield pd.DataFrame(rows, columns=["host", "token", "page", "n"])
-
-    seen = pages.select("host", "page", "html").mapInPandas(count, "host string, token bigint, page bigint, n int")
-    tokens = cut_lineage(seen.groupBy("host", "token").agg(
-        F.count("*").alias("support"), F.sum(F.pmod(F.xxhash64("page", "n"), F.lit(1 << 40))).alias("vector")))
-    every = tokens.groupBy("token").agg(F.sum("support").alias("support"), F.sum("vector").alias("vector"))
-    tokens = tokens.unionByName(every.withColumn("host", F.lit(None).cast("string")))
-    pages_of = tokens.groupBy(F.col("host").alias("_host")).agg(F.max("support").alias("pages"))
-    tokens = tokens.filter(F.col("support") >= min_support)
-    tokens = tokens.join(pages_of, tokens["host"].eqNullSafe(pages_of["_host"])).filter("20 * support >= pages")
-    classes = tokens.groupBy("host", "vector").agg(F.collect_set("token").alias("tokens"))
-    classes = classes.filter(F.array_min("tokens") < 1 << 32)
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+            for site, page, text in zip(batch["site"], batch["page"], filled(batch["html"])):
+                blocks, seen = main_blocks(text)
+                times = Counter((element, token) for _, element, token in blocks)
+                tokens = [(element, None) for element in {element for element, _ in times}]
+                tokens += [(element, token) for (element, token), n in times.items() if n == seen.get(element, 1)]
+                rows.append((site, page, [{"element": e, "text": t} for e, t in tokens]))
+            yield pd.DataFrame(rows, columns=["site", "page", "tokens"])
+
+    found = pages.select("site", "page", "html").mapInPandas(
+        read, "site bigint, page bigint, tokens array<struct<element: bigint, text: bigint>>")
+    return found.filter(F.size("tokens") > 0)
+
+
+def deduce_templates(found: DataFrame, min_support: int = 3) -> DataFrame:
+    """The texts of each site's template, as rows of ``site`` and ``text``.
+
+    ``found`` comes from :func:`constant_texts`.  A text has its element's
+    occurrence vector if it is as frequent as the element on each of its pages
+    and on as many pages, so counts alone decide, and no task needs all pages
+    of a site.  At least ``min_support`` pages must have it.  The template of
+    site 0 comes from the pages of all sites, for those with few pages.
+    """
+    every = found.withColumn("site", F.lit(0).cast("bigint"))
+    tokens = found.unionByName(every).select("site", F.explode("tokens").alias("token")).select("site", "token.*")
+    tokens = cut_lineage(tokens.groupBy("site", "element", "text").agg(F.count("*").alias("support")).filter(
+        F.col("support") >= min_support))
+    elements = tokens.filter("text is null").select("site", "element", "support")
+    return tokens.filter("text is not null").join(elements, ["site", "element", "support"], "left_semi").select("site", "text")
 
 
 def slot_text(page: str, template: set) -> str:
-    """The main text of a page: what fills the slots of its template, but for menus, notices and other asides.
-
-    If the template has an article or main element, or else the page has one,
-    only the slots inside count, and all text in them.  Otherwise text that
-    belongs to the template is left out.
-    """
-    runs = page_texts(page)
-    main = {token for value, ((token, element), *_), _ in (r for r in runs if r[0] is None)
-            if element.partition(".")[0] in MAIN and not is_aside(element)}
-    main = main & template or main
-    verdicts: dict[tuple, bool] = {}
-    out: list[str] = []
-    for value, stack, fresh in runs:
-        if value is None:
-            continue
-        if stack not in verdicts:
-            verdicts[stack] = not any(is_aside(element) for _, element in stack) and (
-                not main or any(token in main for token, _ in stack))
-        if verdicts[stack] and (main or text_token(value, stack) not in template):
-            out.append(" " + value if fresh else value)
-        elif fresh:
-            out.append(" ")
-    return " ".join(html.unescape("".join(out)).split())
+    """The main text of a page: what fills the slots of its template, but for menus, notices and other asides."""
+    return " ".join(html.unescape(" ".join(text for text, _, token in main_blocks(page)[0] if token not in template)).split())
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
@@ -186,20 +196,23 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     text becomes single spaces, and character references are decoded.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    number = F.xxhash64(F.col(key), F.col(url))
-    templates = cut_lineage(deduce_templates(pages.select(host.alias("host"), number.alias("page"),
-                                                          F.col(source).alias("html"))))
-    shared = templates.filter("host is null").select("template").first()
-    common = frozenset(shared["template"] if shared else ())  # at most 20 times the tokens of a page, by its support
-    own = templates.filter("host is not null").select(F.col("host").alias("_host"), F.col("template").alias("_template"))
+    number = F.xxhash64(F.col(key), F.col(url), F.col(source))
+    found = cut_lineage(constant_texts(pages.select(F.xxhash64(host).alias("site"), number.alias("page"),
+                                                    F.col(source).alias("html"))))
+    templates = broadcast_if_small(cut_lineage(deduce_templates(found)))
+    # A page is given only those texts of the templates that it has, so a template may have any size.
+    texts = found.select("page", F.explode(F.array("site", F.lit(0).cast("bigint"))).alias("site"), "tokens.text").select(
+        "page", "site", F.explode("text").alias("text")).filter("text is not null")
+    known = cut_lineage(texts.join(templates, ["site", "text"]).groupBy(F.col("page").alias("_page")).agg(
+        F.collect_set("text").alias("_template")))
 
     @F.pandas_udf("string")
     def read(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, known in batches:
-            yield pd.Series([slot_text(t, common if k is None else common.union(k)) for t, k in zip(filled(texts), known)],
+            yield pd.Series([slot_text(t, set() if k is None else set(k)) for t, k in zip(filled(texts), known)],
                             dtype="object")
 
     kept = pages.drop("text")
-    found = kept.join(broadcast_if_small(own, 5_000), host == own["_host"], "left")
-    out = found.withColumn("text", read.asNondeterministic()(F.col(source), F.col("_template")))
+    out = kept.join(broadcast_if_small(known, 5_000), number == known["_page"], "left")
+    out = out.withColumn("text", read.asNondeterministic()(F.col(source), F.col("_template")))
     return out.select(*[c for c in kept.columns if c != source], "text")
