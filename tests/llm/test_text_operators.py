@@ -292,3 +292,15 @@ def test_template_text_inside_articles_is_dropped(spark):
     pages = [f"<body><article><h1>Head {i}</h1><p>First {i}<p>Shared passage<div class=box>Get our <a>letter</a></div>"
              f"<p>Last {i}</article></body>" for i in range(8)]
     assert main_texts(spark, pages) == [f"Head {i} First {i} Shared passage Last {i}" for i in range(8)]
+
+
+def test_copied_articles_are_no_template(spark):
+    copy = "<body><div><h1>Copied</h1><p>Once</p><ul><li>Item</ul><blockquote>Quote</blockquote></div>"
+    assert main_texts(spark, [f"{copy}<nav>{i}</nav>" for i in range(5)]) == ["Copied Once Item Quote"] * 5
+    others = [f"<body><div><h1>Head {i}</h1><p>Text {i}</p></div>" for i in range(9)]
+    assert main_texts(spark, [copy] * 4 + others) == ["Copied Once Item Quote"] * 4 + [f"Head {i} Text {i}" for i in range(9)]
+
+
+def test_template_text_on_few_pages_of_a_large_host_is_dropped(spark):
+    pages = [f"<body><div><p>Text {i}</p>{'<section>Get our letter</section>' if i < 4 else ''}</div>" for i in range(120)]
+    assert main_texts(spark, pages) == [f"Text {i}" for i in range(120)]

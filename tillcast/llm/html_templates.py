@@ -146,8 +146,8 @@ def constant_texts(pages: DataFrame) -> DataFrame:
     """For each page the elements directly around its main texts, and the texts that are in every one of their elements.
 
     ``pages`` has ``site`` and ``page`` (numbers) and ``html``.  Returns
-    ``site``, ``page`` and ``tokens``, an array of ``element`` and ``text``; an
-    element itself has the text null.
+    ``site``, ``page``, ``content`` (a hash of all main texts) and ``tokens``,
+    an array of ``element`` and ``text``; an element itself has the text null.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,11 +158,12 @@ def constant_texts(pages: DataFrame) -> DataFrame:
                 times = Counter((element, token) for _, element, token in blocks)
                 tokens = [(element, None) for element in {element for element, _ in times}]
                 tokens += [(element, token) for (element, token), n in times.items() if n == seen.get(element, 1)]
-                rows.append((site, page, [{"element": e, "text": t} for e, t in tokens]))
-            yield pd.DataFrame(rows, columns=["site", "page", "tokens"])
+                content = _hash(" ".join(str(token) for _, _, token in blocks).encode())
+                rows.append((site, page, content, [{"element": e, "text": t} for e, t in tokens]))
+            yield pd.DataFrame(rows, columns=["site", "page", "content", "tokens"])
 
     found = pages.select("site", "page", "html").mapInPandas(
-        read, "site bigint, page bigint, tokens array<struct<element: bigint, text: bigint>>")
+        read, "site bigint, page bigint, content bigint, tokens array<struct<element: bigint, text: bigint>>")
     return found.filter(F.size("tokens") > 0)
 
 
@@ -172,11 +173,12 @@ def deduce_templates(found: DataFrame, min_support: int = 3) -> DataFrame:
     ``found`` comes from :func:`constant_texts`.  A text has its element's
     occurrence vector if it is as frequent as the element on each of its pages
     and on as many pages, so counts alone decide, and no task needs all pages
-    of a site.  At least ``min_support`` pages must have it.  The template of
+    of a site.  At least ``min_support`` pages must have it, where copies of a
+    page count once: what only copies share is their content.  The template of
     site 0 comes from the pages of all sites, for those with few pages.
     """
     every = found.withColumn("site", F.lit(0).cast("bigint"))
-    tokens = found.unionByName(every).select("site", F.explode("tokens").alias("token")).select("site", "token.*")
+    tokens = found.unionByName(every).dropDuplicates(["site", "content"]).select("site", F.explode("tokens").alias("token")).select("site", "token.*")
     tokens = cut_lineage(tokens.groupBy("site", "element", "text").agg(F.count("*").alias("support")).filter(
         F.col("support") >= min_support))
     elements = tokens.filter("text is null").select("site", "element", "support")
