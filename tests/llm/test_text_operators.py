@@ -304,3 +304,17 @@ def test_copied_articles_are_no_template(spark):
 def test_template_text_on_few_pages_of_a_large_host_is_dropped(spark):
     pages = [f"<body><div><p>Text {i}</p>{'<section>Get our letter</section>' if i < 4 else ''}</div>" for i in range(120)]
     assert main_texts(spark, pages) == [f"Text {i}" for i in range(120)]
+
+
+@pytest.mark.parametrize("around", ["<body class='has-sidebar search'>{}", "<body><div class='content no-sidebar'>{}</div>",
+                                    "<body><div class=widget>{}</div>"])
+def test_names_of_wrappers_do_not_drop_the_main_text(spark, around):
+    body = "<article><div class='article-header'><h1>Head {0}</h1></div><p>Text {0}</p><div class='share'>Share {0}</div></article>"
+    assert main_texts(spark, [around.format(body.format(i)) for i in range(4)]) == [f"Head {i} Text {i}" for i in range(4)]
+
+
+def test_teasers_and_comments_in_articles_are_no_main_text():
+    post, teaser = "<div>The post itself, which is long</div>", "<div class=sidebar><article>Teaser</article></div>"
+    assert html_templates.slot_text(post + teaser, set()) == "The post itself, which is long"
+    comments = "<div id=comments><article>A comment that is longer than the post</article></div>"
+    assert html_templates.slot_text(f"<article>Post</article>{comments}", set()) == "Post"

@@ -113,9 +113,25 @@ def page_blocks(page: str) -> tuple[list, Counter]:
 
 
 def is_aside(element: str) -> bool:
-    """Whether an element is by its kind or names no part of the main text."""
+    """Whether an element is by its kind or names no part of the main text.
+
+    All parts of a name must say so: ``cookie-notice`` does, but not
+    ``article-header`` or ``no-sidebar``.  Names of the whole page say nothing.
+    """
     kind, _, names = element.partition(".")
-    return kind in ASIDE_ELEMENTS or any(part in ASIDE_NAMES for part in re.split(r"[^a-z]+", names))
+    return kind in ASIDE_ELEMENTS or kind not in ("html", "body") and any(
+        ASIDE_NAMES.issuperset(parts) for parts in (re.findall(r"[^\W_]+", name) for name in names.split()) if parts)
+
+
+def _place(stack: tuple) -> int | None:
+    """Where a text is: 2 in a main element, 1 in one below an element named as an aside, 0 in none; None in an aside."""
+    first = next((i for i, (_, element) in enumerate(stack) if element.partition(".")[0] in MAIN and not is_aside(element)), None)
+    if any(is_aside(element) for _, element in stack[first or 0:]):
+        return None
+    if first is None:
+        return 0
+    above = [element for _, element in stack[:first] if is_aside(element)]
+    return None if any(element.partition(".")[0] in ASIDE_ELEMENTS for element in above) else 1 if above else 2
 
 
 def _hash(data: bytes) -> int:
@@ -126,20 +142,22 @@ def main_blocks(page: str) -> tuple[list, Counter]:
     """The texts of a page that are in no aside, as (text, element, token), and how often the page has each element.
 
     If the page has an article or main element with text, only texts inside
-    count.  A token stands for a text and the element directly around it.
+    count.  One below an element named as an aside, which may be a wrapper of
+    the page or a teaser, counts if there is no other and it holds more text
+    than the rest of the page.  A token stands for a text and the element
+    directly around it.
     """
     texts, seen = page_blocks(page)
-    verdicts: dict[tuple, int] = {}
-    found: tuple[list, list] = ([], [])
+    places: dict[tuple, int | None] = {}
+    found: tuple[list, list, list] = ([], [], [])
     for text, stack in texts:
-        if stack not in verdicts:
-            inside = any(element.partition(".")[0] in MAIN for _, element in stack)
-            verdicts[stack] = -1 if any(is_aside(element) for _, element in stack) else int(inside)
-        if verdicts[stack] >= 0:
+        if stack not in places:
+            places[stack] = _place(stack)
+        if places[stack] is not None:
             element = stack[-1][0] if stack else 0
             words = " ".join(text.split())
-            found[verdicts[stack]].append((words, element, _hash(f"{element} {words}".encode("utf-8", "surrogatepass"))))
-    return found[1] or found[0], seen
+            found[places[stack]].append((words, element, _hash(f"{element} {words}".encode("utf-8", "surrogatepass"))))
+    return found[2] or max(found[:2], key=lambda blocks: sum(len(words) for words, _, _ in blocks)), seen
 
 
 def constant_texts(pages: DataFrame) -> DataFrame:
@@ -178,7 +196,8 @@ def deduce_templates(found: DataFrame, min_support: int = 3) -> DataFrame:
     site 0 comes from the pages of all sites, for those with few pages.
     """
     every = found.withColumn("site", F.lit(0).cast("bigint"))
-    tokens = found.unionByName(every).dropDuplicates(["site", "content"]).select("site", F.explode("tokens").alias("token")).select("site", "token.*")
+    tokens = found.unionByName(every).dropDuplicates(["site", "content"])
+    tokens = tokens.select("site", F.explode("tokens").alias("token")).select("site", "token.*")
     tokens = cut_lineage(tokens.groupBy("site", "element", "text").agg(F.count("*").alias("support")).filter(
         F.col("support") >= min_support))
     elements = tokens.filter("text is null").select("site", "element", "support")
