@@ -230,6 +230,14 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.mix_sources(docs.filter("false")).collect() == []
 
 
+def test_mixture_meets_its_targets_beside_very_long_documents(spark):
+    size = F.when(F.col("doc_id") < 60, 30_000).otherwise(50)
+    docs = spark.range(180_000).select(F.col("id").alias("doc_id")).select(
+        "doc_id", (F.col("doc_id") % 60).cast("string").alias("source"), F.repeat(F.lit("w "), size).alias("text"))
+    missed = mixing.mix_sources(docs).groupBy("source").agg(F.sum(F.col("copies") * F.col("size")) - F.first("target")).collect()
+    assert len(missed) == 60 and all(abs(words) <= 50 for _, words in missed)
+
+
 def test_chat_windows_read_back_exactly(spark):
     rng = random.Random(13)
     turns = []

@@ -41,7 +41,11 @@ def source_targets(sizes: DataFrame, weights: tuple = (1, 2, 3), max_copies: int
 
 
 def _fill(group: pd.DataFrame) -> pd.DataFrame:
-    """Of draws in rank order, those that bring the source's words nearer to its target."""
+    """Of draws in rank order, those that fit into the room of their source, and the room ``left``.
+
+    A last row, marked ``over``, has the draw that would bring the source
+    nearest to its target from there, or null.
+    """
     group = group.sort_values(["rank", "draw"], kind="stable")
     room, chosen = float(group["room"].iloc[0]), []
     for i, size in enumerate(group["size"].to_numpy()):
@@ -50,8 +54,27 @@ def _fill(group: pd.DataFrame) -> pd.DataFrame:
             room -= size
     rest = group.drop(index=group.index[chosen])
     rest = rest[(rest["size"] - room).abs() < room]
-    best = rest.loc[[(rest["size"] - room).abs().idxmin()]] if len(rest) else rest
-    return pd.concat([group.iloc[chosen], best])[["source", "draw"]]
+    best = rest["draw"].loc[(rest["size"] - room).abs().idxmin()] if len(rest) else None
+    draws = pd.array([*group["draw"].iloc[chosen], best], dtype="Int64")
+    first = group.iloc[0]
+    return pd.DataFrame({"source": first["source"], "draw": draws, "over": [False] * len(chosen) + [True], "left": room,
+                         "last": first["last"], "average": first["average"]})
+
+
+def _next_span(draws: DataFrame, rooms: DataFrame) -> DataFrame | None:
+    """The groups after ``last`` whose fitting documents fill the room ``left`` of each source, or None if none fits."""
+    rooms = cut_lineage(rooms)
+    if rooms.isEmpty():
+        return None
+    rooms = broadcast_if_small(rooms)
+    later = draws.join(rooms, draws["source"].eqNullSafe(rooms["of_source"]) & (draws["group"] > rooms["last"])
+                       & (draws["size"] <= rooms["left"]) & (draws["size"] > 0))
+    later = later.groupBy("of_source", "group", "left").agg(F.sum("size").alias("words"))
+    before = Window.partitionBy("of_source").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    later = later.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0))).filter("before < left")
+    span = cut_lineage(later.groupBy("of_source").agg(F.min("group").alias("first"), F.max("group").alias("last"),
+                                                      F.first("left").alias("room")))
+    return None if span.isEmpty() else broadcast_if_small(span)
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
@@ -73,7 +96,9 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
 
     The ranks are not sorted: words are summed over groups of neighbouring
     ranks, and only the group in which a source reaches its target is looked
-    at row by row, so a source may hold any share of all rows.
+    at row by row, so a source may hold any share of all rows.  If a very long
+    document there leaves more room than an average one needs, the next groups
+    fill it, as many as their fitting documents take.
     """
     docs = docs.drop("size", "source_size", "target", "copies")
     draw = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
@@ -87,7 +112,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     rate = F.when(by_all <= top, by_all).otherwise(2 * (F.col("target") - top * long_size) / short_size)
     plan = cut_lineage(source_targets(sizes, weights, max_copies).select(
         F.col("source").alias("of"), "source_size", "target", F.coalesce(rate, F.lit(0.0)).alias("rate"),
-        F.ceil(F.col("n_docs") / GROUP_ROWS).alias("groups")))
+        (F.col("source_size") / F.col("n_docs")).alias("average"), F.ceil(F.col("n_docs") / GROUP_ROWS).alias("groups")))
     plan = broadcast_if_small(plan)
 
     def ranked(frame: DataFrame, source_col: str, number: Column) -> DataFrame:
@@ -111,12 +136,22 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
         F.col("source").alias("of_source"), F.col("group").alias("edge"),
         (F.col("room") - F.col("end") + F.col("words")).alias("room"))
     edge = broadcast_if_small(cut_lineage(edge))
-    at_edge = draws.join(edge, draws["source"].eqNullSafe(edge["of_source"]) & (draws["group"] == edge["edge"]))
-    at_edge = at_edge.groupBy("source", "draw").agg(F.sum("size").alias("size"), F.first("rank").alias("rank"),
-                                                    F.first("room").alias("room"))
     kind = docs.schema[source].dataType.simpleString()
-    extra = at_edge.groupBy("source").applyInPandas(_fill, f"source {kind}, draw bigint").select(
-        F.col("draw").alias("extra_draw"), F.col("source").alias("extra_source"))
+    span, extra = edge.select("of_source", F.col("edge").alias("first"), F.col("edge").alias("last"), "room"), None
+    while span is not None:
+        inside = draws.join(span, draws["source"].eqNullSafe(span["of_source"])
+                            & draws["group"].between(span["first"], span["last"]))
+        inside = inside.groupBy("source", "draw").agg(
+            F.sum("size").alias("size"), *[F.first(c).alias(c) for c in ("rank", "room", "last", "average")])
+        filled = cut_lineage(inside.groupBy("source").applyInPandas(
+            _fill, f"source {kind}, draw bigint, over boolean, left double, last bigint, average double"))
+        span = _next_span(draws, filled.filter("over and left > average").select(
+            F.col("source").alias("of_source"), "last", "left"))
+        if span is not None:
+            filled = filled.join(span, filled["over"] & filled["source"].eqNullSafe(span["of_source"]), "left_anti")
+        filled = filled.filter("draw is not null").select(F.col("draw").alias("extra_draw"),
+                                                          F.col("source").alias("extra_source"))
+        extra = filled if extra is None else extra.unionByName(filled)
     extra = broadcast_if_small(cut_lineage(extra))
     out = ranked(rows, source, F.col("_draw"))
     out = out.join(edge.select("of_source", "edge"), out[source].eqNullSafe(edge["of_source"]), "left")
