@@ -17,14 +17,27 @@ from tillcast.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without a letter, and those for which no language is likelier than not."""
-    found = language_id.identify(docs, language_id.train(docs))
+    """Drops documents without a letter, and those for which no language is likelier than not.
+
+    If no document has a language to learn from, all are kept.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs
+    found = language_id.identify(docs, model)
     return found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5)).drop("lang_pred", "score")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents whose probability of good quality is below 0.7."""
-    model = quality_classifier.train(docs, read_table(spark, tables_dir, "labels"))
+    """Drops documents whose probability of good quality is below 0.7.
+
+    If the documents' labels are not of both kinds, there is nothing to tell apart and all are kept.
+    """
+    labels = read_table(spark, tables_dir, "labels")
+    known = labels.filter(F.col("quality").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
+    if known.select("quality").distinct().count() < 2:
+        return docs
+    model = quality_classifier.train(docs, labels)
     return quality_classifier.score_quality(docs, model).filter("score >= 0.7").drop("score")
 
 

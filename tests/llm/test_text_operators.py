@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillcast.llm import (chat_windows, components, decision_rules, exact_search, html_templates, jobs, language_id,
                           mixing, packing, quality_classifier, simhash, toxicity)
 
@@ -326,3 +327,11 @@ def test_teasers_and_comments_in_articles_are_no_main_text():
     assert html_templates.slot_text(post + teaser, set()) == "The post itself, which is long"
     comments = "<div id=comments><article>A comment that is longer than the post</article></div>"
     assert html_templates.slot_text(f"<article>Post</article>{comments}", set()) == "Post"
+
+
+def test_corpus_stages_keep_all_documents_without_labels(spark, tmp_path):
+    docs = documents(spark, ["some words here", "a few more words"])
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == docs.count()
+    for name, marks in {"none": [(0, None)], "bad": [(0, 0), (1, 0)]}.items():
+        spark.createDataFrame(marks, "doc_id bigint, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert corpus_pipeline.keep_good_quality(spark, docs, f"{tmp_path}/{name}").count() == docs.count()
