@@ -2,6 +2,8 @@
 
 import glob
 import logging
+import os
+import shutil
 import tempfile
 from dataclasses import replace
 
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 from oracle import data_dir
 from rows import frame, series
 from tillcast.operators import explain, features, ingest, model_store, models
-from tillcast.plans import forecast, ingest as jobs
+from tillcast.operators import forecast as operators
+from tillcast.plans import forecast, ingest as jobs, models as plans
+from tillcast.plans.common import feature_table
 from tillcast.schema import FEATURES, KEY
 from tillcast.sources import snapshots
 
@@ -48,6 +52,27 @@ def test_forecast_falls_through_to_the_next_model_that_loads(spark, panel, caplo
         assert f"{broken} does not load" in caplog.text
 
 
+def test_forecast_job_loads_the_registered_model_and_trains_without_it(spark, caplog):
+    tables = new_dir()
+    shutil.copy(f"{data_dir('sf0.001')}/store_sales_daily.parquet", tables)
+    rows = plans.split_matrix(spark, tables)
+    model = models.fit_gbt(rows, QUICK)
+    model_store.save_model(spark, model, f"{tables}/kept", "2025-02-01", "xgboost")
+    model_store.register_model(spark, tables, "kept", "xgboost")
+    model_store.read_registry(spark, tables).write.parquet(f"{tables}/model_registry.parquet")
+    expected = operators.recursive_forecast(model, feature_table(spark, tables)).groupBy("dt").agg(F.sum("pred").alias("pred"))
+
+    def by_day(found):
+        return {r["dt"]: r["pred"] for r in found.collect()}
+
+    assert by_day(forecast.forecast_14_days(spark, tables)) == pytest.approx(by_day(expected))
+    os.rename(f"{tables}/kept", f"{tables}/moved")
+    with caplog.at_level(logging.WARNING):
+        fresh = by_day(forecast.forecast_14_days(spark, tables))
+    assert "kept does not load" in caplog.text
+    assert len(fresh) == 14 and fresh != pytest.approx(by_day(expected))
+
+
 def test_every_value_is_dealt_to_one_other_row_whatever_the_partitions(spark, panel):
     rows = features.feature_matrix(features.feature_table(panel)).withColumn("lag_1", F.hash(*KEY).cast("double"))
     seen = []

@@ -12,7 +12,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from rows import DAY0, frame, raw
-from tillcast.operators import additive, explain, features, forecast, ingest, model_store, models, profile
+from tillcast.operators import additive, boosting, explain, features, forecast, ingest, model_store, models, profile
 from tillcast.schema import COVARIATES, FEATURES, KEY
 from tillcast.sources import snapshots
 
@@ -45,12 +45,6 @@ def planted(spark):
     return panel
 
 
-def test_best_round_waits_for_patience():
-    losses = [5, 4, 3, 3.5, 3.6, 3.7, 2.9, 3.0, 3.1, 3.2]
-    assert models.best_round(losses, 3) == 3
-    assert models.best_round(losses, 4) == 7
-
-
 def test_boosted_model_beats_lag_one_on_daily_totals(spark, planted):
     rows = features.with_holdout_split(features.feature_matrix(features.feature_table(planted, leak_free=True)))
     model = models.fit_gbt(rows.filter("split = 'train'"), QUICK)
@@ -65,8 +59,7 @@ def test_boosted_model_beats_lag_one_on_daily_totals(spark, planted):
 def test_importances(spark, planted):
     rows = features.feature_matrix(features.feature_table(planted, leak_free=True))
     model = models.fit_gbt(rows, QUICK)
-    gains = {r.feature: r.importance for r in models.split_gain_importance(
-        spark, model, tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()}
+    gains = {r.feature: r.importance for r in models.split_gain_importance(spark, model).collect()}
     assert list(gains) == list(FEATURES) and all(v >= 0 for v in gains.values()) and max(gains.values()) > 0
     top = models.top_features(spark.createDataFrame(list(gains.items()), "feature string, importance double"))
     ranked = top.orderBy("rank").collect()
@@ -196,13 +189,9 @@ def test_latest_snapshot_fails_without_a_match(spark):
         snapshots.latest_snapshot(files)
 
 
-def test_learning_rate_shrinks_the_residual(spark):
-    # MLlib fits squared-error trees to twice the residual; a rate of 0.1 must
-    # move each prediction by a tenth of its residual after the first tree.
-    rows = [{**{f: 0.0 for f in FEATURES}, "dayofweek": float(x), "y": y} for x, y in [(0, 0.0), (1, 1.0), (2, 10.0), (3, 11.0)]]
-    df = spark.createDataFrame([tuple(r[c] for c in (*FEATURES, "y")) for r in rows],
-                               ", ".join(f"{c} double" for c in (*FEATURES, "y")))
-    settings = replace(models.HISTGB, max_depth=1, rounds=2, min_instances=1, max_bins=8)
-    preds = sorted(r.pred for r in models.predict(models.fit_gbt(df, settings), df, keep=()).collect())
-    # First tree: 0.5 and 10.5; the second splits off x = 0, whose residual is -0.5.
-    assert preds[0] == pytest.approx(0.5 - 0.1 * 0.5)
+def test_learning_rate_shrinks_the_residual():
+    x, y = np.zeros((4, len(FEATURES))), np.array([0.0, 1.0, 10.0, 11.0])
+    x[:, 0] = range(4)
+    trees = boosting.boost(x, y, replace(models.HISTGB, max_depth=1, rounds=1, min_instances=1))
+    assert trees["base"][0] == 5.5
+    assert np.frombuffer(trees["value"][0]) == pytest.approx([0.1 * (0.5 - 5.5), 0.1 * (10.5 - 5.5)])

@@ -42,13 +42,3 @@ def test_short_noisy_history_is_forecast_near_its_level(days):
     table = pd.DataFrame({"ds": ds, "y": 100 + rng.normal(0, 5, len(ds))} | {c: 1.0 for c in additive.REGRESSORS})
     pred = additive.fit_predict(table[:days], table[days:])
     assert np.abs(pred - 100).mean() < 15
-
-
-def test_cut_model_predicts_as_a_shorter_fit(spark):
-    rng = np.random.default_rng(1)
-    x = rng.normal(size=(300, len(FEATURES)))
-    rows = spark.createDataFrame([(*map(float, r), float(3 * r[0] + r[1])) for r in x], [*FEATURES, "y"])
-    quick = replace(models.HISTGB, rounds=6, max_depth=3)
-    cut = models.predict(models.first_rounds(models.fit_gbt(rows, quick), 3), rows, keep=("y",)).collect()
-    short = models.predict(models.fit_gbt(rows, replace(quick, rounds=3)), rows, keep=("y",)).collect()
-    assert [r["pred"] for r in cut] == pytest.approx([r["pred"] for r in short], rel=1e-9)

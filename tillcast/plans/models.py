@@ -79,16 +79,15 @@ def choose_model(spark: SparkSession, tables_dir: str, models_root: str | None =
                  registry: DataFrame | None = None) -> tuple[str, str, PipelineModel]:
     """(type, 'load' or 'train', model): the preferred registered model that loads, else a fresh histgb model.
 
-    ``registry`` lists the artifacts below ``models_root``; by default it is
-    the registry table of the tables folder.  ``train_rows`` picks what a fresh
+    ``registry`` lists the artifacts below ``models_root``; by default they are
+    the registry table of the tables folder, and that folder.  ``train_rows`` picks what a fresh
     model is fitted on: the train split ('train', as for scoring) or every
     trainable row ('all', as for forecasting).
     """
-    if models_root:
-        found = registry if registry is not None else tables.registry(spark, tables_dir)
-        loaded = model_store.load_preferred(spark, found, models_root)
-        if loaded is not None:
-            return loaded[0], "load", loaded[1]
+    found = registry if registry is not None else tables.registry(spark, tables_dir)
+    loaded = model_store.load_preferred(spark, found, models_root or tables_dir)
+    if loaded is not None:
+        return loaded[0], "load", loaded[1]
     fitted = histgb_model_all(spark, tables_dir) if train_rows == "all" else histgb_model(spark, tables_dir)
     return model_store.TRAIN_TYPE, "train", fitted
 
@@ -106,7 +105,7 @@ def resolve_active_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gain_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean split gain of each of the 17 features in the early-stopped model."""
-    return models.split_gain_importance(spark, early_stop_model(spark, tables_dir), run_dir(spark, "importance"))
+    return models.split_gain_importance(spark, early_stop_model(spark, tables_dir))
 
 
 def top_features(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:

@@ -14,8 +14,6 @@ touched, from the current records of those day folders.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -171,17 +169,21 @@ def panel_day_stream(spark: SparkSession, days_glob: str, days_per_trigger: int
     )
 
 
+def _replace_days(rows: DataFrame, path: str) -> None:
+    """Writes each day of ``rows`` to its own folder of ``path``, in place of what it held."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path)
+
+
 def start_replay_backtest(day_stream: DataFrame, history_dir: str, log_dir: str, checkpoint_dir: str,
-                          settings: models.BoostSettings = models.HISTGB_BACKTEST,
-                          parallelism: int = 8) -> StreamingQuery:
+                          settings: models.BoostSettings = models.HISTGB_BACKTEST) -> StreamingQuery:
     """Scores each arriving day with a model of all earlier days, logs it, then adds it to history.
 
     ``history_dir`` holds panel rows partitioned by ``dt``.  A micro-batch
     may carry several days.  Features come from history rows before the
     batch's first day plus the batch's rows (features never look ahead); the
     model for day d is fitted on trainable rows before d, which include the
-    batch's earlier days, and scores d's trainable rows.  The days of one batch
-    are fitted concurrently.  The log row goes to ``log_dir/dt=d`` and d's
+    batch's earlier days, and scores d's trainable rows.  The models of one batch
+    are fitted in one job.  The log row goes to ``log_dir/dt=d`` and d's
     rows to ``history_dir/dt=d``, both replaced whole on a replay.
     """
     spark = day_stream.sparkSession
@@ -196,18 +198,10 @@ def start_replay_backtest(day_stream: DataFrame, history_dir: str, log_dir: str,
         ).select(*PANEL_COLUMNS)
         rows = features.feature_matrix(features.feature_table(earlier.unionByName(batch))).persist()
 
-        def score(day):
-            scored = backtest.score_day(rows, day, settings)
-            if scored is not None:
-                scored.select("y_true", "y_pred").write.mode("overwrite").parquet(f"{log_dir}/dt={day}")
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            list(pool.map(score, days))
+        scored = backtest.score_days(rows, days, settings)
+        _replace_days(scored.coalesce(1), log_dir)
         rows.unpersist()
-        for day in days:
-            batch.filter(F.col("dt") == F.lit(day)).drop("dt").write.mode("overwrite").parquet(
-                f"{history_dir}/dt={day}"
-            )
+        _replace_days(batch.hint("rebalance", "dt"), history_dir)
         batch.unpersist()
 
     return _start(day_stream, step, checkpoint_dir, "replay_backtest")
