@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import (chat_windows, decision_rules, exact_search, html_templates, language_id, mixing, packing,
-                          quality_classifier, simhash, toxicity)
+                          quality_classifier, secret_ledger, simhash, toxicity, treap_search, whitening)
 from tillcast.llm.text import bucket_of
-from tillcast.session import cut_lineage
+from tillcast.session import cut_lineage, run_dir
 from tillcast.sources.tables import read_table
 
 
@@ -142,3 +142,33 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality_classifier.train(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
     found = quality_classifier.score_quality(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return treap_search.top_documents(docs, items, k=50)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 16 whitened components of each embedding."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=16)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str, ledger: str | None = None) -> DataFrame:
+    """The secrets in each document, as counts, places and a digest of those of the three basic kinds.
+
+    ``ledger`` is the folder that remembers scanned contents; a run of its own by default.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secret_ledger.find_secrets(docs, ledger or f"{run_dir(spark, 'secrets')}/ledger", path="doc_id")
+    basic = ("assign", "access", "hex")
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = found.withColumn("_basic", F.filter("spans", lambda s: s["kind"].isin(*basic)))
+    kinds = F.transform("_basic", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in basic]
+    return found.select(F.col("path").alias("doc_id"), *counts, F.sha2(listed("_basic").cast("binary"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
