@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.packing import byte_level_encoder
+from tillcast.llm.packing import byte_level_encoder, token_ids
 
 START, END = "<|im_start|>", "<|im_end|>"
 _ESCAPE, _UNESCAPE = re.compile(r"<(\\*)\|"), re.compile(r"<\\(\\*)\|")
@@ -106,7 +106,7 @@ def format_conversations(turns: DataFrame, vocabulary: str, conversation: str =
             keys = batch["conversation"].astype(object)
             for key, name, value in zip(keys.where(keys.notna(), None), batch["role"], batch["text"]):
                 written, head = write_turn(name, value)
-                tokens = len(encoder.encode_to_numpy(written, disallowed_special=()))
+                tokens = len(token_ids(encoder, written, special=False))
                 new = (written, head, name == target, tokens)
                 if window is None or key != window.conversation:
                     if window is not None:

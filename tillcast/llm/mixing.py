@@ -108,8 +108,9 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     sizes = narrow.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"),
                                          F.coalesce(F.sum(F.when(is_short, F.col("size"))), F.lit(0)).alias("short"))
     long_size, short_size, top = F.col("source_size") - F.col("short"), F.col("short"), float(max_copies)
-    by_all = F.col("target") / (long_size + short_size / 2)
-    rate = F.when(by_all <= top, by_all).otherwise(2 * (F.col("target") - top * long_size) / short_size)
+    by_all = F.try_divide(F.col("target"), long_size + short_size / 2)
+    rate = F.when(by_all <= top, by_all).otherwise(
+        F.try_divide(2 * (F.col("target") - top * long_size), short_size))
     plan = cut_lineage(source_targets(sizes, weights, max_copies).select(
         F.col("source").alias("of"), "source_size", "target", F.coalesce(rate, F.lit(0.0)).alias("rate"),
         (F.col("source_size") / F.col("n_docs")).alias("average"), F.ceil(F.col("n_docs") / GROUP_ROWS).alias("groups")))

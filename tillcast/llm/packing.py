@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,6 +38,24 @@ def byte_level_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+#: White space that is encoded apart: the split pattern fails on runs of about a million characters.
+_LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+def token_ids(encoder: tiktoken.Encoding, text: str, special: bool = True) -> np.ndarray:
+    """The ids of a whole text; with ``special``, written special tokens become their own ids."""
+    allowed = {"allowed_special": "all"} if special else {"disallowed_special": ()}
+    parts, start = [], 0
+    for gap in _LONG_GAP.finditer(text):
+        # The last space before a word belongs to the word.
+        alone = gap.end() == len(text) or (special and text.startswith(tuple(encoder.special_tokens_set), gap.end()))
+        end = gap.end() if alone else gap.end() - 1
+        parts += [encoder.encode_to_numpy(text[start:gap.start()], **allowed),
+                  np.array(encoder._encode_single_piece(text[gap.start():end]), np.uint32)]
+        start = end
+    return np.concatenate([*parts, encoder.encode_to_numpy(text[start:], **allowed)])
+
+
 def tokenized_pieces(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text",
                      capacity: int = 2048, end_id: int = 0, id_bytes: int = 4) -> DataFrame:
     """The token ids of every document, cut into pieces of at most ``capacity``.
@@ -59,7 +78,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, key: str = "doc_id", text
         for batch in batches:
             rows = []
             for doc, value in zip(batch["doc"], filled(batch["text"])):
-                ids = np.append(encoder.encode_to_numpy(value, allowed_special="all"), end_id).astype(kind)
+                ids = np.append(token_ids(encoder, value), end_id).astype(kind)
                 bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [(doc, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
                 if len(rows) >= 2000:

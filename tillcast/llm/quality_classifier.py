@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,28 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.language_id import best_temperature, softmax
-from tillcast.llm.text import WordCodes, filled, labelled_sample
+from tillcast.llm.text import WordCodes, coded_words, filled, labelled_sample
 
 #: Rows of the table of word vectors, and their length.
-FORMS, WIDTH = 1 << 14, 24
-_PLAIN = re.compile(r"([^\W\d_]+)[.,;:!?]?")
-_RUN = re.compile(r"(.)\1+")
+FORMS, WIDTH = 1 << 17, 24
 
 
 def word_form(word: str) -> int:
-    """The row of a word's vector.
-
-    Words of letters share a form by their last three letters and capitals;
-    words with other characters by the kinds of characters in order.
-    """
-    plain = _PLAIN.fullmatch(word)
-    if plain:
-        letters = plain[1]
-        form = ("A" if letters.isupper() else "a") + letters[-3:].lower() + word[len(letters):]
-    else:
-        form = _RUN.sub(r"\1\1", "".join("9" if c.isdigit() else ("A" if c.isupper() else "a") if c.isalpha() else c
-                                         for c in word[:200]))
-    return zlib.crc32(form.encode("utf-8", "surrogatepass")) % FORMS
+    """The row of a word's vector."""
+    return zlib.crc32(word.encode("utf-8", "surrogatepass")) % FORMS
 
 
 def _index_vectors() -> np.ndarray:
@@ -56,11 +42,10 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, pairs = WordCodes(word_form), np.zeros((FORMS, WIDTH), np.float64)
         index = _index_vectors()
-        signs = [(np.argsort(-np.abs(index), axis=1, kind="stable")[:, k]) for k in range(4)]
-        cells = [(at, index[np.arange(FORMS), at]) for at in signs]
+        cells = [(at, index[np.arange(FORMS), at]) for at in np.nonzero(index)[1].reshape(FORMS, 4).T]
         for batch in batches:
             for text in filled(batch["text"]):
-                ids = np.array(codes(text.split()), np.int64)
+                ids = coded_words(text, codes)
                 if len(ids) > 1:
                     word = np.r_[ids[1:], ids[:-1]] * WIDTH
                     near = np.r_[ids[:-1], ids[1:]]
@@ -146,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         codes = WordCodes(word_form)
         for batch in batches:
             yield pd.DataFrame({"key": batch["key"].astype("string"), "label": batch["label"],
-                                "x": [pool(np.array(codes(t.split()), np.int64), shared.value).tolist() for t in batch["text"]]})
+                                "x": [pool(coded_words(t, codes), shared.value).tolist() for t in batch["text"]]})
 
     rows = texts.join(F.broadcast(sample), texts["key"] == sample["_key"]).select("key", "label", "text")
     got = rows.mapInPandas(features, "key string, label int, x array<float>").toPandas()
@@ -175,7 +160,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codes, known = WordCodes(word_form), shared.value
         for texts in batches:
-            x = [pool(np.array(codes(t.split()), np.int64), known.vectors) for t in filled(texts)]
+            x = [pool(coded_words(t, codes), known.vectors) for t in filled(texts)]
             logits = known.logits(np.array(x, np.float64).reshape(-1, 2 * WIDTH))
             yield pd.Series(softmax(logits / known.temperature)[:, 1])
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +72,34 @@ class WordCodes:
         return codes
 
 
+#: Longer runs without white space count as running text, and the characters of each of its pieces.
+LONGEST_WORD, PIECE = 64, 6
+
+
+def word_lists(text: str) -> Iterator[list]:
+    """The words of a text in order, as lists of bounded length.
+
+    A run of more than ``LONGEST_WORD`` characters, as in scripts that do not
+    part words, is read in pieces, one from each character on; so every part
+    of it counts, wherever its words begin.
+    """
+    short = []
+    for word in text.split():
+        if len(word) <= LONGEST_WORD:
+            short.append(word)
+            continue
+        yield short
+        short = []
+        for start in range(0, len(word) - PIECE + 1, 100_000):
+            yield [word[i:i + PIECE] for i in range(start, min(start + 100_000, len(word) - PIECE + 1))]
+    yield short
+
+
+def coded_words(text: str, codes: WordCodes) -> np.ndarray:
+    """The code of each word of :func:`word_lists`."""
+    return np.concatenate([np.array(codes(part), np.int64) for part in word_lists(text)])
+
+
 def filled(texts: pd.Series) -> list:
     """The texts of an Arrow batch as Python strings, null as the empty string."""
     return [t if isinstance(t, str) else "" for t in texts]

@@ -15,7 +15,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.text import WordCodes, filled, labelled_sample
+from tillcast.llm.text import WordCodes, coded_words, filled, labelled_sample, word_lists
 from tillcast.session import cut_lineage
 
 #: Words that address the reader, in English, French, German and Spanish.
@@ -32,7 +32,7 @@ NEAR = 5
 
 def stems(word: str) -> list:
     """What a lexicon may list of a word: itself, and its beginnings of 4 to 6 letters."""
-    core = _EDGES.sub("", word.lower())[:40]
+    core = _EDGES.sub("", word.lower())
     return [core, *(core[:n] + "*" for n in (4, 5, 6) if len(core) >= n)] if core else []
 
 
@@ -43,7 +43,7 @@ def _support(rows: DataFrame) -> DataFrame:
         for batch in batches:
             seen: tuple[Counter, Counter] = (Counter(), Counter())
             for text, label in zip(batch["text"], batch["label"]):
-                seen[label].update({s for w in set(text.split()) for s in stems(w)})
+                seen[label].update({s for part in word_lists(text) for w in set(part) for s in stems(w)})
             every = list(seen[0].keys() | seen[1].keys())
             yield pd.DataFrame({"stem": every, "clean": [seen[0][s] for s in every], "toxic": [seen[1][s] for s in every]})
 
@@ -103,7 +103,7 @@ def with_densities(rows: DataFrame, lexicon: dict, text: str = "text") -> DataFr
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codes = WordCodes(lambda word: word_code(word, lexicon))
         for texts in batches:
-            yield pd.Series([densities(np.array(codes(t.split()), np.int64)) for t in filled(texts)], dtype="object")
+            yield pd.Series([densities(coded_words(t, codes)) for t in filled(texts)], dtype="object")
 
     return rows.withColumn("_features", array_to_vector(measure.asNondeterministic()(F.col(text))))
 
@@ -155,12 +155,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     An input column named ``score`` is replaced.
     """
-    kept = docs.drop("score")
+    docs = docs.drop("score")
     if model.trees is None:
-        return kept.withColumn("score", F.lit(model.prior))
-    scored = model.trees.transform(with_densities(kept, model.lexicon, text))
+        return docs.withColumn("score", F.lit(model.prior))
+    # The input's columns travel in one, so that their names are free.
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(text).alias("_text"))
+    scored = model.trees.transform(with_densities(rows, model.lexicon, "_text"))
     scored = scored.withColumn("_first", vector_to_array("_chance")[1])
     if model.calibration is not None:
         # The uncalibrated value breaks ties between texts that share a step of the calibration.
         scored = model.calibration.transform(scored).withColumn("_first", 0.98 * F.col("_score") + 0.02 * F.col("_first"))
-    return scored.select(*kept.columns, F.col("_first").alias("score"))
+    return scored.select("_row.*", F.col("_first").alias("score"))
