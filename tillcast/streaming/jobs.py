@@ -6,10 +6,7 @@ checkpoint folder.  Each step writes only folders named by its micro-batch id
 rewrites the same rows and nothing is doubled or lost.  Derived tables hold
 one version of a row per batch; readers keep each key's newest version.
 
-Why ``foreachBatch`` and not a stateful aggregation: a correction must
-replace an earlier record's contribution to a daily total, which a running
-sum cannot retract.  Each micro-batch therefore recomputes only the days it
-touched, from the current records of those day folders.
+Daily totals and running errors are kept by :mod:`tillcast.streaming.changes`.
 """
 
 from __future__ import annotations
@@ -18,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.operators import backtest, daily, evaluate, features, models
+from tillcast.operators import backtest, evaluate, features, models
 from tillcast.schema import PANEL_COLUMNS, RAW_SALES_SCHEMA
 from tillcast.streaming import sales_table
 
@@ -28,11 +25,6 @@ DRIFT_SCHEMA = ("model string, horizon_days int, dt date, n_rows bigint, bias_to
                 "recent_bias double, prior_bias double, alert boolean")
 
 
-def _batch_name(batch_id: int) -> str:
-    # Zero-padded so that names sort like the ids.
-    return f"{int(batch_id):012d}"
-
-
 def raw_sales_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int = 10) -> DataFrame:
     """Raw sales records as a stream of landed Parquet files, oldest file first."""
     return (
@@ -58,48 +50,15 @@ def _touched_days(current: DataFrame) -> list:
     return [r["dt"] for r in current.select("dt").distinct().collect()]
 
 
-def start_sales_ingest(raw_stream: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str,
-                       totals_dir: str | None = None, log_dir: str | None = None,
-                       latest: DataFrame | None = None) -> StreamingQuery:
-    """Lands each micro-batch into the clean sales table, runs until the source is drained.
-
-    With ``totals_dir`` the daily totals of the days a batch touched are
-    rewritten under its id; with ``log_dir`` and ``latest`` (current issued
-    forecasts, static) each model's daily actual and forecast totals of those
-    days are too.
-    """
-    spark = raw_stream.sparkSession
+def start_sales_ingest(raw_stream: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Lands each micro-batch into the clean sales table, runs until the source is drained."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        name = _batch_name(batch_id)
-        current = sales_table.write_batch(batch, table_dir, quarantine_dir, name)
-        if totals_dir is None and log_dir is None:
-            return
-        days = _touched_days(current)
-        if not days:
-            return
-        panel = sales_table.read_current(spark, table_dir, days).persist()
-        if totals_dir is not None:
-            daily.daily_totals(panel).write.mode("overwrite").parquet(f"{totals_dir}/{BATCH_COL}={name}")
-        if log_dir is not None and latest is not None:
-            _day_log(spark, panel, latest, days).write.mode("overwrite").parquet(f"{log_dir}/{BATCH_COL}={name}")
-        panel.unpersist()
+        sales_table.write_batch(batch, table_dir, quarantine_dir, sales_table.batch_name(batch_id))
 
     return _start(raw_stream, step, checkpoint_dir, "sales_ingest")
 
 
-def _day_log(spark: SparkSession, panel: DataFrame, latest: DataFrame, days: list) -> DataFrame:
-    """Per model and touched day: summed actuals and forecasts; n_rows 0 marks a day with none."""
-    touched = latest.filter(F.col("target_dt").isin(days))
-    per_day = evaluate.daily_actual_vs_pred(evaluate.scored_rows(touched, panel))
-    grid = latest.select("model").distinct().crossJoin(
-        F.broadcast(spark.createDataFrame([(d,) for d in days], "dt date"))
-    )
-    return grid.join(per_day, ["model", "dt"], "left").select(
-        "model", "dt", "y_true", "y_pred", F.coalesce("n_rows", F.lit(0)).alias("n_rows")
-    )
-
-
 def start_forecast_monitor(raw_stream: DataFrame, forecasts: DataFrame, root: str) -> StreamingQuery:
     """Keeps each model's running errors and drift alerts up to date as sales arrive.
 
@@ -113,7 +72,7 @@ def start_forecast_monitor(raw_stream: DataFrame, forecasts: DataFrame, root: st
     spark = raw_stream.sparkSession
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        name = _batch_name(batch_id)
+        name = sales_table.batch_name(batch_id)
         current = sales_table.write_batch(batch, f"{root}/table", f"{root}/quarantine", name)
         days = _touched_days(current)
         if not days:
@@ -144,21 +103,6 @@ def _newest(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", BATCH_COL)
 
 
-def read_daily_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
-    """(dt, actual) as maintained by the stream."""
-    stored = spark.read.schema(f"dt date, actual double, {BATCH_COL} string").parquet(totals_dir)
-    return _newest(stored, ["dt"]).select("dt", "actual")
-
-
-def read_running_metrics(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Each model's running RMSE and MAPE of daily totals over the stream's log of days."""
-    stored = spark.read.schema(
-        f"model string, dt date, y_true double, y_pred double, n_rows bigint, {BATCH_COL} string"
-    ).parquet(log_dir)
-    days = _newest(stored, ["model", "dt"]).filter(F.col("n_rows") > 0)
-    return evaluate.cumulative_metrics(days)
-
-
 def panel_day_stream(spark: SparkSession, days_glob: str, days_per_trigger: int = 8) -> DataFrame:
     """Clean panel rows as a stream of whole days, ``days_per_trigger`` day files per micro-batch."""
     return (

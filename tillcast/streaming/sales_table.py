@@ -22,13 +22,18 @@ BATCH_COL = "batch_id"
 STORED_SCHEMA = T.StructType(list(ingest.PANEL_SCHEMA.fields) + [T.StructField(BATCH_COL, T.StringType())])
 
 
+def batch_name(batch_id: int) -> str:
+    """A micro-batch's id as text, zero-padded so that names sort like the ids."""
+    return f"{int(batch_id):012d}"
+
+
 def write_batch(raw: DataFrame, table_dir: str, quarantine_dir: str, batch_id: str) -> DataFrame:
     """Merges one batch of raw records into the table; returns the batch's current records."""
     batch_id = str(batch_id)
     ingest.quarantine(raw).write.mode("overwrite").parquet(f"{quarantine_dir}/{BATCH_COL}={batch_id}")
-    current = ingest.clean_panel(raw)
-    current.write.mode("overwrite").partitionBy("dt").parquet(f"{table_dir}/{BATCH_COL}={batch_id}")
-    return current
+    folder = f"{table_dir}/{BATCH_COL}={batch_id}"
+    ingest.clean_panel(raw).write.mode("overwrite").partitionBy("dt").parquet(folder)
+    return raw.sparkSession.read.schema(ingest.PANEL_SCHEMA).parquet(folder)
 
 
 def read_current(spark: SparkSession, table_dir: str, days=None) -> DataFrame:
