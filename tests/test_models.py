@@ -178,7 +178,7 @@ def test_seeded_sample_is_exact_and_reproducible(spark):
     c = profile.seeded_sample(df, 700, 43)
     ids = lambda x: sorted(r.store_id for r in x.collect())
     assert len(ids(a)) == 700 and ids(a) == ids(b) and ids(a) != ids(c)
-    narrowed = profile.seeded_sample(df, 700, 42, bins=4, exact_limit=10)
+    narrowed = profile.seeded_sample(df, 700, 42, bits=2)
     assert ids(narrowed) == ids(a)
     assert profile.seeded_sample(df, 9000, 42).count() == 5000
 

@@ -43,11 +43,30 @@ def test_loading_in_steps_or_at_once_gives_one_panel_and_log(spark):
     assert log[-1][7] == pytest.approx(expected.agg(F.sum("sale_amount")).first()[0])
 
 
-def test_staged_rows_of_an_interrupted_run_are_put_in_place(spark, monkeypatch):
-    store = new_store(spark, frame(spark, [raw(1, 1, "2025-01-06", 1.0)]))
-    with monkeypatch.context() as broken:
-        broken.setattr(panel_load, "_put_in_place", lambda *_: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            panel_load.merge_landed(spark, store, frame(spark, [raw(1, 2, "2025-01-06", 2.0)]))
-    panel = panel_load.merge_landed(spark, store, frame(spark, [raw(1, 3, "2025-01-07", 3.0)]))
-    assert sorted(r["product_id"] for r in panel.collect()) == [1, 2, 3]
+def test_a_failed_load_is_repaired_by_the_next(spark, monkeypatch):
+    landed = frame(spark, [raw(1, 1, "2025-01-06", 1.0), raw(1, 2, "2025-01-06", 2.0), raw(1, 3, "2025-01-07", 3.0), raw(1, 4, "?")])
+    store = new_store(spark, landed.limit(0))
+    replace = panel_load._replace
+
+    def broken(rows, key, path):
+        if key == "landed_on":
+            raise ConnectionError("made up for the test")
+        replace(rows.filter("dt = '2025-01-06'"), key, path)  # one of the two days is missing
+
+    with monkeypatch.context() as failing:
+        failing.setattr(panel_load, "_replace", broken)
+        with pytest.raises(ConnectionError):
+            panel_load.load_landing_days(spark, store, landed)
+    log = panel_load.load_landing_days(spark, store, landed).collect()
+    assert [(r["n_inserted"], r["n_rejected"], r["panel_rows"]) for r in log] == [(3, 1, 3)]
+    assert sorted(r["product_id"] for r in panel_load.read_panel(spark, store.panel_path).collect()) == [1, 2, 3]
+    assert spark.read.parquet(store.quarantine_path).count() == 1
+
+
+def test_merged_batches_leave_one_record_per_key(spark):
+    store = new_store(spark, frame(spark, [raw(1, 1, "2025-01-06", 1.0), raw(1, 2, "2025-01-06", 2.0)]))
+    batch = frame(spark, [raw(1, 2, "2025-01-06", 5.0), raw(1, 3, "2025-01-07", 3.0), raw(1, 4, "?")])
+    for _ in range(2):
+        panel = panel_load.merge_landed(spark, store, batch)
+        assert sorted((r["product_id"], r["sale_amount"]) for r in panel.collect()) == [(1, 1.0), (2, 5.0), (3, 3.0)]
+        assert spark.read.parquet(store.quarantine_path).count() == 1

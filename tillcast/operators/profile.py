@@ -7,8 +7,6 @@ counts per partition), so no task ever holds a whole column.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -181,6 +179,31 @@ def approx_quantiles(panel: DataFrame, cols, qs=QUARTILES, accuracy: int = 10000
     return wide.select(F.explode(entries).alias("e")).select("e.*")
 
 
+def day_sketches(panel: DataFrame, cols=NUMERIC_COLUMNS, size: int = 800) -> DataFrame:
+    """A mergeable sketch of each column's values on each day: (dt, column_name, sketch).
+
+    A KLL sketch (Karnin, Lang and Liberty, 2016) of this ``size`` answers
+    quantiles with a rank error well below 0.01, also after merging, and takes
+    a few kilobytes however many rows the day has.  Days without a value of a
+    column have no sketch of it.
+    """
+    sketches = [F.kll_sketch_agg_double(F.col(c).cast("double"), F.lit(size)).alias(c) for c in cols]
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("sketch")) for c in cols])
+    rows = panel.groupBy("dt").agg(*sketches).select("dt", F.explode(entries).alias("e")).select("dt", "e.*")
+    return rows.filter(F.kll_sketch_get_n_double("sketch") > 0)
+
+
+def quartiles_between(sketches: DataFrame, first=None, last=None) -> DataFrame:
+    """(column_name, count, p25, p50, p75) over the days from ``first`` to ``last``, from their sketches alone."""
+    if first is not None:
+        sketches = sketches.filter(F.col("dt") >= F.lit(first))
+    if last is not None:
+        sketches = sketches.filter(F.col("dt") <= F.lit(last))
+    merged = sketches.groupBy("column_name").agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+    quartiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(f"p{int(100 * q)}") for q in QUARTILES]
+    return merged.select("column_name", F.kll_sketch_get_n_double("sketch").alias("count"), *quartiles)
+
+
 def numeric_summary(panel: DataFrame, cols=NUMERIC_COLUMNS, exact: bool = True) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of every numeric column."""
     cols = list(cols)
@@ -240,49 +263,28 @@ def hourly_profile(panel: DataFrame) -> DataFrame:
     return explode_hours(panel).groupBy("hour").agg(F.avg("hours_sale").alias("avg_sales"))
 
 
-def _dec(v: int):
-    """An integer literal of the 64-bit hash range, exact beyond the range of a long."""
-    return F.lit(Decimal(v)).cast("decimal(21,0)")
-
-
-def seeded_sample(df: DataFrame, n: int, seed: int = 42, key=KEY, bins: int = 4096,
-                  exact_limit: int = 100_000) -> DataFrame:
+def seeded_sample(df: DataFrame, n: int, seed: int = 42, key=KEY, bits: int = 16) -> DataFrame:
     """Exactly min(n, rows) distinct rows, uniformly without replacement, seeded.
 
     Each row gets a 64-bit hash of (seed, key); the sample is the n rows with
     the smallest (hash, key), a uniform draw that does not depend on
-    partitioning.  The cut is found without sorting the table: the hash range
-    holding the n-th row is narrowed by histograms of ``bins`` equal ranges
-    (one aggregation each, a few hundred counts to the driver) until it holds
-    at most ``exact_limit`` rows; only those are ordered.  Every row below that
-    range is taken by a plain filter, so the sample stays distributed.
+    partitioning.  The table is read twice: rows are counted by the first
+    ``bits`` bits of their hash, which tells where the n-th row lies; then the
+    rows up to there are stored, and only the last group of them is ordered.
     """
-    total = df.count()
-    if total <= n:
-        return df
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
-    hashed = df.withColumn("_h", h.cast("decimal(21,0)"))
-    lo, hi, need = -(2**63), 2**63, n
-    while True:
-        width = max(1, -(-(hi - lo) // bins))
-        in_range = (F.col("_h") >= _dec(lo)) & (F.col("_h") < _dec(hi))
-        bucket = F.floor((F.col("_h") - _dec(lo)) / _dec(width)).cast("long")
-        counts = sorted(
-            (r["b"], r["c"])
-            for r in hashed.filter(in_range).groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()
-        )
-        below = 0
-        for b, c in counts:
-            if below + c >= need:
-                break
-            below += c
-        lo, hi, need = lo + b * width, min(hi, lo + (b + 1) * width), need - below
-        if c <= exact_limit or width == 1:
+    rows = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in key]))
+    rows = rows.withColumn("_group", F.shiftright("_h", 64 - bits))
+    counts = sorted((r["_group"], r["count"]) for r in rows.groupBy("_group").count().collect())
+    below = 0
+    for group, count in counts:
+        if below + count >= n:
             break
-    boundary = (F.col("_h") >= _dec(lo)) & (F.col("_h") < _dec(hi))
-    taken = hashed.filter(F.col("_h") < _dec(lo))
-    edge = hashed.filter(boundary).orderBy("_h", *key).limit(need)
-    return taken.unionByName(edge).drop("_h")
+        below += count
+    else:
+        return df
+    kept = cut_lineage(rows.filter(F.col("_group") <= group))
+    edge = kept.filter(F.col("_group") == group).orderBy("_h", *key).limit(n - below)
+    return kept.filter(F.col("_group") < group).unionByName(edge).drop("_h", "_group")
 
 
 def temperature_sales_sample(panel: DataFrame, n: int = 10000, seed: int = 42) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import daily, dimensions, profile
 from tillcast.plans.common import SALES, clean_panel
+from tillcast.schema import NUMERIC_COLUMNS
 from tillcast.session import cut_lineage, run_dir
 from tillcast.sources import reports, tables
 
@@ -23,12 +24,25 @@ def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact descriptive statistics of every numeric panel column."""
-    return profile.numeric_summary(clean_panel(spark, tables_dir), exact=True)
+    return profile.numeric_summary(clean_panel(spark, tables_dir, NUMERIC_COLUMNS), exact=True)
 
 
 def numeric_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Descriptive statistics with approximate quartiles, for very large panels."""
-    return profile.numeric_summary(clean_panel(spark, tables_dir), exact=False)
+    return profile.numeric_summary(clean_panel(spark, tables_dir, NUMERIC_COLUMNS), exact=False)
+
+
+def recent_quartiles(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Approximate quartiles of every numeric panel column over the last ``days`` days.
+
+    They come from stored sketches, one per day and column, which answer any
+    other range of days as well without reading the panel again.
+    """
+    store = f"{run_dir(spark, 'sketches')}/days"
+    profile.day_sketches(clean_panel(spark, tables_dir, NUMERIC_COLUMNS)).coalesce(1).write.parquet(store)
+    sketches = spark.read.parquet(store)
+    first = sketches.agg(F.date_sub(F.max("dt"), days - 1)).first()[0]
+    return profile.quartiles_between(sketches, first)
 
 
 def top_categories(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:

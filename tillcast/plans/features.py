@@ -47,7 +47,7 @@ def incomplete_lag_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_incomplete_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trainable rows: target and all four lag features present."""
-    return features.drop_incomplete_lags(_feature_table(spark, tables_dir))
+    return features.drop_incomplete_lags(series_history(spark, tables_dir))
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,4 +57,4 @@ def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Train/valid split of the trainable rows at max(dt) - ``days``."""
-    return features.holdout_split(features.trainable(_feature_table(spark, tables_dir)), days)
+    return features.holdout_split(features.trainable(series_history(spark, tables_dir)), days)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import ingest
-from tillcast.schema import PANEL_COLUMNS
+from tillcast.schema import KEY, PANEL_COLUMNS, SERIES_KEY
 from tillcast.session import run_dir
 from tillcast.sources import reports, tables
 
@@ -37,6 +37,16 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_COLUMNS)
 
 
+def write_series_table(panel: DataFrame, table: str, buckets: int = 64) -> None:
+    """Stores the clean panel as the catalog table ``table``, bucketed by series and sorted by day within each.
+
+    Features, and all else that is computed series by series, then need no
+    shuffle.  Choose ``buckets`` so that one holds a few hundred megabytes.
+    """
+    by_series = panel.select(*PANEL_COLUMNS).repartition(buckets, *SERIES_KEY)
+    by_series.write.mode("overwrite").bucketBy(buckets, *SERIES_KEY).sortBy(*KEY).saveAsTable(table)
+
+
 def ingest_to(spark: SparkSession, raw: DataFrame, store: PanelStore) -> DataFrame:
     """Validates ``raw``, writes quarantine and clean panel to ``store``; returns the panel."""
     ingest.quarantine(raw).write.mode("overwrite").parquet(store.quarantine_path)

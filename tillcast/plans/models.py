@@ -206,15 +206,13 @@ def train_and_register(spark: SparkSession, tables_dir: str, models_root: str) -
         model_store.register_model(spark, models_root, path, artifact)
 
 
-def train_compare_models(spark: SparkSession, tables_dir: str, forecast_report: str | None = None,
-                         models_root: str | None = None) -> DataFrame:
+def train_compare_models(spark: SparkSession, tables_dir: str, models_root: str | None = None) -> DataFrame:
     """The training job: leaderboard, saved and registered models, and the reports.
 
     Both tree models go to ``models_root``, from where the forecast job loads
-    them; by default that is the run's own folder.  The leaderboard (by RMSE)
-    and the daily history report are written under a fresh run folder; when
-    ``forecast_report`` names an existing 14-day forecast report (dt, pred),
-    also the history-plus-forecast report.
+    them; by default that is the run's own folder.  The reports, written under
+    a fresh run folder, are the leaderboard (by RMSE), the daily history, and
+    the history followed by the preferred model's 14-day forecast.
     """
     root = run_dir(spark, "train")
     board = cut_lineage(compare_models(spark, tables_dir))
@@ -222,9 +220,7 @@ def train_compare_models(spark: SparkSession, tables_dir: str, forecast_report:
     reports.write_csv_report(board.drop("_o"), f"{root}/model_comparison.csv", order_by=["RMSE"])
     totals = daily.daily_totals(clean_panel(spark, tables_dir, SALES))
     reports.write_csv_report(totals, f"{root}/forecast_daily.csv", order_by=["dt"])
-    if forecast_report:
-        future = reports.read_csv_report(spark, forecast_report, reports.FORECAST_SCHEMA)
-        if not future.isEmpty():
-            combo = forecast.history_forecast_combo(totals, future)
-            reports.write_csv_report(combo, f"{root}/history_forecast_combo.csv", order_by=["dt", "set"])
+    future = forecast.recursive_forecast(early_stop_model(spark, tables_dir), feature_table(spark, tables_dir))
+    combo = forecast.history_forecast_combo(totals, forecast.daily_forecast_total(future))
+    reports.write_csv_report(combo, f"{root}/history_forecast_combo.csv", order_by=["dt", "set"])
     return board.orderBy("_o").drop("_o")

@@ -1,16 +1,13 @@
-"""Merging newly landed records into the stored clean panel, and the log of landing days.
+"""Bringing the stored clean panel up to date with newly landed records, and the log of landing days.
 
-A merge rewrites the day folders that its records touch.  It is staged first:
-the new rows of those days, and the log entries, are written beside the panel
-and noted in a journal, then put in place.  If a run ends in between, the next
-one puts the staged rows in place before anything else, so no record is lost
-or counted twice.  One merge may run at a time.
+Only the days that new records touch are written again, each in place of its
+old folder.  Merging records twice changes nothing, and the log, which tells
+what has been loaded, is written last; so a run that fails is repaired by
+running it again.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,79 +15,67 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import parse_day
 from tillcast.operators import ingest
 from tillcast.plans.ingest import PanelStore, ingest_to, read_panel
-from tillcast.schema import KEY, PANEL_COLUMNS
-from tillcast.session import run_dir
+from tillcast.schema import KEY
+from tillcast.session import cut_lineage, run_dir
 from tillcast.sources import tables
 
 LOG_SCHEMA = ("landed_on date, n_records bigint, n_rejected bigint, n_inserted bigint, n_corrected bigint, "
               "n_repeated bigint, panel_rows bigint, panel_sales double")
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A stored table, or an empty one if it has not been written yet."""
+def read_load_log(spark: SparkSession, store: PanelStore) -> DataFrame:
+    """One row per landing day that was loaded; none before the first load."""
+    columns = [c.split()[0] for c in LOG_SCHEMA.split(", ")]
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{store.panel_path}_log").select(*columns)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
-
-
-def read_load_log(spark: SparkSession, store: PanelStore) -> DataFrame:
-    """One row per landing day that was loaded."""
-    return _read(spark, f"{store.panel_path}_log", LOG_SCHEMA).select(*[c.split()[0] for c in LOG_SCHEMA.split(", ")])
+        return spark.createDataFrame([], LOG_SCHEMA)
 
 
-def _note(spark: SparkSession, store: PanelStore, merge: str, step: str) -> None:
-    row = spark.createDataFrame([(merge, step)], "merge string, step string")
-    row.coalesce(1).write.mode("append").parquet(f"{store.panel_path}_journal")
+def _replace(rows: DataFrame, key: str, path: str) -> None:
+    """Writes the folders of ``path`` that ``rows`` belong to, in place of what they held."""
+    writer = rows.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(key).parquet(path)
 
 
-def _put_in_place(spark: SparkSession, store: PanelStore, merge: str) -> None:
-    """Replaces the staged days and log entries; doing it again changes nothing."""
-    staged = f"{store.panel_path}_merges/{merge}"
-    days = spark.read.schema(ingest.PANEL_SCHEMA).parquet(f"{staged}/panel").select(*PANEL_COLUMNS)
-    for rows, key, path in ((days, "dt", store.panel_path),
-                            (_read(spark, f"{staged}/log", LOG_SCHEMA), "landed_on", f"{store.panel_path}_log")):
-        writer = rows.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(key).parquet(path)
-    _note(spark, store, merge, "done")
+def _touched_days(raw: DataFrame) -> list:
+    """The readable sales days of raw records: bounded by the calendar."""
+    days = raw.select(parse_day(F.col("dt")).alias("dt")).filter("dt is not null").distinct()
+    return [r["dt"] for r in days.collect()]
 
 
-def finish_merges(spark: SparkSession, store: PanelStore) -> None:
-    """Puts in place what an interrupted run had staged."""
-    journal = _read(spark, f"{store.panel_path}_journal", "merge string, step string")
-    open_merges = journal.groupBy("merge").agg(F.max(F.col("step") == "done").alias("done")).filter("not done")
-    for row in open_merges.collect():
-        _put_in_place(spark, store, row["merge"])
+def _quarantine(spark: SparkSession, store: PanelStore, raw: DataFrame) -> None:
+    """Adds the records with an unreadable day to the quarantine table, unless it holds them already."""
+    rejected = ingest.quarantine(raw)
+    landed = rejected.agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last")).first()
+    if landed["first"] is not None:
+        held = spark.read.schema(rejected.schema).parquet(store.quarantine_path)
+        held = held.filter(F.col("ingested_at").between(F.lit(landed["first"]), F.lit(landed["last"])))
+        rejected.exceptAll(held.select(*rejected.columns)).write.mode("append").parquet(store.quarantine_path)
 
 
-def merge_landed(spark: SparkSession, store: PanelStore, raw: DataFrame, log: DataFrame | None = None) -> DataFrame:
-    """Merges raw records into the panel that :func:`ingest_to` wrote; returns the panel, one record per key.
+def merge_landed(spark: SparkSession, store: PanelStore, raw: DataFrame) -> DataFrame:
+    """Merges a batch of raw records into the panel that :func:`ingest_to` wrote; returns the panel, one record per key.
 
-    Batches may come in any order or twice.  Records with an unreadable day
-    join the quarantine table, unless it already holds them.  ``log`` holds
-    load log entries to store together with the records.
+    Batches may come in any order or twice.  If a run fails while days are
+    being replaced, :func:`rebuild_days` restores them from the raw records.
     """
-    finish_merges(spark, store)
-    rejected = ingest.quarantine(raw)
-    held = _read(spark, store.quarantine_path, rejected.schema)
-    rejected.exceptAll(held.select(*rejected.columns)).write.mode("append").parquet(store.quarantine_path)
-    new = ingest.valid_records(raw)
-    days = [r["dt"] for r in new.select("dt").distinct().collect()]  # bounded by the calendar
-    merge = uuid.uuid4().hex
-    staged = f"{store.panel_path}_merges/{merge}"
-    stored = read_panel(spark, store.panel_path).filter(F.col("dt").isin(days))
-    ingest.merge_current(stored, new).write.parquet(f"{staged}/panel")
-    if log is not None:
-        log.write.parquet(f"{staged}/log")
-    _note(spark, store, merge, "staged")
-    _put_in_place(spark, store, merge)
+    _quarantine(spark, store, raw)
+    stored = read_panel(spark, store.panel_path).filter(F.col("dt").isin(_touched_days(raw)))
+    # The days are read and replaced, so their new rows are stored elsewhere first.
+    _replace(cut_lineage(ingest.merge_current(stored, ingest.valid_records(raw))), "dt", store.panel_path)
     return read_panel(spark, store.panel_path)
 
 
-def landing_log(raw: DataFrame, stored: DataFrame, rows_before: int = 0, sales_before: float = 0.0) -> DataFrame:
-    """What each landing day of ``raw`` (with ``landed_on``) changes in the panel ``stored``.
+def rebuild_days(store: PanelStore, raw: DataFrame, days: list) -> None:
+    """Writes the panel's ``days`` anew from all raw records."""
+    _replace(ingest.clean_panel(raw.filter(parse_day(F.col("dt")).isin(days))), "dt", store.panel_path)
+
+
+def landing_log(raw: DataFrame) -> DataFrame:
+    """What each landing day of ``raw`` (with ``landed_on``) changed in the panel, and the panel's size after it.
 
     The last record of a key on a landing day replaces the one the panel had,
     so each key needs only its own earlier landing days.
@@ -100,12 +85,9 @@ def landing_log(raw: DataFrame, stored: DataFrame, rows_before: int = 0, sales_b
         F.count(F.lit(1)).alias("n_records"), F.count_if(day.isNull()).alias("n_rejected"))
     sale = F.nanvl("sale_amount", F.lit(None).cast("double"))
     landed = raw.withColumn("dt", day).filter(F.col("dt").isNotNull()).groupBy(*KEY, "landed_on").agg(
-        F.max(F.struct("ingested_at", sale.alias("sale"))).alias("_last"))
-    landed = landed.select(*KEY, "landed_on", F.coalesce("_last.sale", F.lit(0.0)).alias("sale"))
-    before = stored.select(*KEY, F.lit(None).cast("date").alias("landed_on"), F.coalesce("sale_amount", F.lit(0.0)).alias("sale"))
-    history = Window.partitionBy(*KEY).orderBy(F.col("landed_on").asc_nulls_first())
-    steps = landed.unionByName(before).withColumn("_was", F.lag("sale").over(history)).filter("landed_on is not null")
-    changes = steps.groupBy("landed_on").agg(
+        F.coalesce(F.max(F.struct("ingested_at", sale.alias("sale")))["sale"], F.lit(0.0)).alias("sale"))
+    history = Window.partitionBy(*KEY).orderBy("landed_on")
+    changes = landed.withColumn("_was", F.lag("sale").over(history)).groupBy("landed_on").agg(
         F.count_if(F.col("_was").isNull()).alias("n_inserted"),
         F.count("_was").alias("n_corrected"),
         F.sum(F.col("sale") - F.coalesce("_was", F.lit(0.0))).alias("_sales"))
@@ -114,23 +96,24 @@ def landing_log(raw: DataFrame, stored: DataFrame, rows_before: int = 0, sales_b
     return out.select(
         "landed_on", "n_records", "n_rejected", "n_inserted", "n_corrected",
         (F.col("n_records") - F.col("n_rejected") - F.col("n_inserted") - F.col("n_corrected")).alias("n_repeated"),
-        (F.sum("n_inserted").over(so_far) + F.lit(rows_before)).alias("panel_rows"),
-        (F.sum("_sales").over(so_far) + F.lit(sales_before)).alias("panel_sales"))
+        F.sum("n_inserted").over(so_far).alias("panel_rows"), F.sum("_sales").over(so_far).alias("panel_sales"))
 
 
 def load_landing_days(spark: SparkSession, store: PanelStore, raw: DataFrame) -> DataFrame:
-    """Loads the complete landing days (UTC) of ``raw`` that follow the last loaded one; returns the whole log.
+    """Loads the complete landing days (UTC) that follow the last loaded one; returns the whole log.
 
-    Days up to the last loaded one are skipped, so a repeated load changes nothing.
+    ``raw`` holds all records landed so far.  The days that new ones touch are
+    built from all of their records, so nothing depends on what an earlier,
+    failed run left behind.  A repeated load changes nothing.
     """
-    finish_merges(spark, store)
-    last = read_load_log(spark, store).orderBy(F.desc("landed_on")).first()
+    last = read_load_log(spark, store).agg(F.max("landed_on")).first()[0]
     raw = raw.withColumn("landed_on", F.to_date(F.to_utc_timestamp("ingested_at", F.current_timezone())))
-    new = raw.filter(F.col("landed_on") > F.lit(last["landed_on"])) if last else raw
+    new = raw.filter(F.col("landed_on") > F.lit(last)) if last else raw
     if not new.isEmpty():
-        totals = (last["panel_rows"], last["panel_sales"]) if last else (0, 0.0)
-        log = landing_log(new, read_panel(spark, store.panel_path), *totals)
-        merge_landed(spark, store, new.drop("landed_on"), log)
+        _quarantine(spark, store, new)
+        rebuild_days(store, raw, _touched_days(new))
+        log = landing_log(raw)
+        _replace(log.filter(F.col("landed_on") > F.lit(last)) if last else log, "landed_on", f"{store.panel_path}_log")
     return read_load_log(spark, store)
 
 
