@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.operators import evaluate
+from tillcast.operators import confidence, evaluate
 from tillcast.plans.common import SALES, clean_panel, latest_submissions as _latest
-from tillcast.session import run_dir
+from tillcast.session import cut_lineage, run_dir
 from tillcast.sources import reports, tables
 
 AS_OF_START = "2025-03-10"
@@ -94,3 +95,16 @@ def forecast_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model's running error per lead time, and the days on which its bias has drifted."""
     issued = evaluate.latest_submissions(tables.submissions(spark, tables_dir), per_horizon=True)
     return evaluate.forecast_drift(evaluate.daily_errors(issued, clean_panel(spark, tables_dir, SALES)))
+
+
+def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current forecast with its 80 percent range; each model's share of covered sales goes to a report."""
+    found = cut_lineage(confidence.forecast_intervals(_latest(spark, tables_dir), clean_panel(spark, tables_dir, SALES)))
+    shares = found.groupBy("model").agg(F.count("covered").alias("n"), F.avg(F.col("covered").cast("int")).alias("covered"))
+    reports.write_csv_report(shares, f"{run_dir(spark, 'intervals')}/coverage.csv", order_by=["model"])
+    return found
+
+
+def paired_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of every two forecasting models is better on the rows that both forecast, beyond day-to-day chance."""
+    return confidence.paired_comparison(_scored(spark, tables_dir))

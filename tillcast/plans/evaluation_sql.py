@@ -218,3 +218,35 @@ compared AS (
 SELECT model, horizon_days, dt, n_rows, bias_to_date, mae_to_date, recent_bias, prior_bias,
        coalesce(abs(recent_bias - prior_bias) > 2 * s / sqrt(7) + 1e-9, false) AS alert
 FROM compared"""
+
+FORECAST_INTERVALS_SQL = f"""WITH {_CTES},
+past AS (
+  SELECT l.model, l.store_id, l.product_id, l.target_dt, list_sort(list(abs(s.p - s.y))) AS errors
+  FROM latest l JOIN scored s ON l.model = s.model AND l.store_id = s.store_id AND l.product_id = s.product_id
+                             AND s.dt < CAST(timezone('UTC', l.issued_at) AS DATE)
+  GROUP BY ALL
+),
+ranges AS (
+  SELECT l.model, l.store_id, l.product_id, l.target_dt AS dt, l.pred, CAST(coalesce(len(errors), 0) AS BIGINT) AS n_errors,
+         CASE WHEN len(errors) >= 4 THEN errors[CAST(ceil(4 * (len(errors) + 1) / 5.0) AS INT)] END AS margin
+  FROM latest l LEFT JOIN past p ON l.model = p.model AND l.store_id = p.store_id AND l.product_id = p.product_id
+                                AND l.target_dt = p.target_dt
+  WHERE l.pred IS NOT NULL
+)
+SELECT r.*, pred - margin AS lower, pred + margin AS upper, abs(pred - c.sale_amount) <= margin + 1e-9 AS covered
+FROM ranges r LEFT JOIN clean c ON r.store_id = c.store_id AND r.product_id = c.product_id AND r.dt = c.dt"""
+
+PAIRED_MODEL_COMPARISON_SQL = f"""WITH {_CTES},
+pairs AS (
+  SELECT a.model AS model_a, b.model AS model_b, a.dt, abs(a.p - a.y) AS ea, abs(b.p - b.y) AS eb
+  FROM scored a JOIN scored b ON a.store_id = b.store_id AND a.product_id = b.product_id AND a.dt = b.dt AND a.model < b.model
+),
+days AS (SELECT model_a, model_b, dt, avg(ea - eb) AS diff FROM pairs GROUP BY ALL),
+tests AS (
+  SELECT model_a, model_b, count(*) AS n_days, avg(diff) AS diff, stddev_samp(diff) / sqrt(count(*)) AS std_error
+  FROM days GROUP BY ALL
+),
+means AS (SELECT model_a, model_b, count(*) AS n_rows, avg(ea) AS mae_a, avg(eb) AS mae_b FROM pairs GROUP BY ALL)
+SELECT model_a, model_b, n_rows, n_days, mae_a, mae_b, diff, std_error,
+       CASE WHEN diff < -(2 * std_error + 1e-9) THEN model_a WHEN diff > 2 * std_error + 1e-9 THEN model_b END AS winner
+FROM means JOIN tests USING (model_a, model_b)"""
