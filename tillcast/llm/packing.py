@@ -46,7 +46,7 @@ def token_ids(encoder: tiktoken.Encoding, text: str, special: bool = True) -> np
     """The ids of a whole text; with ``special``, written special tokens become their own ids."""
     allowed = {"allowed_special": "all"} if special else {"disallowed_special": ()}
     parts, start = [], 0
-    for gap in _LONG_GAP.finditer(text):
+    for gap in _LONG_GAP.finditer(text) if len(text) >= 10_000 else ():
         # The last space before a word belongs to the word.
         alone = gap.end() == len(text) or (special and text.startswith(tuple(encoder.special_tokens_set), gap.end()))
         end = gap.end() if alone else gap.end() - 1
