@@ -315,6 +315,42 @@ def test_template_text_on_few_pages_of_a_large_host_is_dropped(spark):
     assert main_texts(spark, pages) == [f"Text {i}" for i in range(120)]
 
 
+def test_recurring_headings_of_filled_slots_stay(spark):
+    pages = [f"<body><article><h1>Dish {i}</h1><h2>Ingredients</h2><ul><li>Flour {i}<li>Salt {i}</ul><h3>Get our letter</h3>"
+             f"<div>Sign up here</div></article></body>" for i in range(6)]
+    assert main_texts(spark, pages) == [f"Dish {i} Ingredients Flour {i} Salt {i}" for i in range(6)]
+
+
+@pytest.mark.parametrize("n_pages", [2, 7])
+def test_text_beside_the_main_slot_goes_whatever_its_name(spark, n_pages):
+    said = "The main text of a page has many more words than its notices"
+    pages = [f"<body><header>My site</header><div class=qa><a href=/>Home</a> <a href=/{i}>About item number {i}</a></div>"
+             f"<div class=qb><h1>Head {i}</h1><div class=qc><p>{said} {i}.<p>It goes on, {said} {i}.</div></div>"
+             f"<div class=qd>Offer {i} ends</div></body>" for i in range(n_pages)]
+    assert main_texts(spark, pages) == [f"Head {i} {said} {i}. It goes on, {said} {i}." for i in range(n_pages)]
+
+
+def test_classes_and_slots_equal_brute_force(spark):
+    """Occurrence vectors written out page by page give the same template as their fingerprints."""
+    rng = random.Random(5)
+    pages = ["<body>" + "".join(f"<div class={c}>{rng.choice(['same', 'same', str(i)])}</div>" * rng.randint(0, 2) for c in "abcd")
+             + f"<main><h1>{i}</h1><p>Some more text {i}</main>" for i in range(5)] * 2
+    rows = [(7, i, p) for i, p in enumerate(pages)]
+    found = html_templates.page_tokens(spark.createDataFrame(rows, "site bigint, page bigint, html string"))
+    got = {r["text"] for r in html_templates.deduce_templates(found, min_support=2).filter("site = 7").collect()}
+    vectors = {}
+    for i, p in enumerate(pages[:5]):
+        texts, seen = html_templates.page_blocks(p)
+        for element, n in seen.items():
+            vectors.setdefault((element, None), [0] * 5)[i] = n
+        for text, stack, _ in texts:
+            vectors.setdefault((stack[-1][0], text), [0] * 5)[i] += 1
+    alike = [(e, t) for (e, t), v in vectors.items() if t is not None and v == vectors[e, None] and sum(map(bool, v)) > 1]
+    assert got == {html_templates._hash(f"{e} {t}".encode()) for e, t in alike}
+    main = next(stack[1][0] for _, stack, _ in html_templates.page_blocks(pages[0])[0] if stack[1][1] == "main")
+    assert [r["slot"] for r in html_templates.main_slots(found, share=0.5).collect()] == [main]
+
+
 @pytest.mark.parametrize("around", ["<body class='has-sidebar search'>{}", "<body><div class='content no-sidebar'>{}</div>",
                                     "<body><div class=widget>{}</div>"])
 def test_names_of_wrappers_do_not_drop_the_main_text(spark, around):
