@@ -78,6 +78,22 @@ def test_every_pair_within_three_bits_meets_at_an_anchor(spark):
     assert {(r["a"], r["b"]) for r in links} == {(2 * i, 2 * i + 1) for i in range(400)}
 
 
+def test_no_link_is_lost_at_crowded_anchors(spark, monkeypatch):
+    rng = random.Random(8)
+    prints = {0, 2**64 - 1}
+    for i in range(150):
+        a = 0xDEADBEEF << 32 * (i % 2) | rng.getrandbits(32) << 32 * (1 - i % 2)
+        prints |= {a, a ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64)}
+    prints = sorted(prints)
+    rows = spark.createDataFrame([(x - (x >> 63 << 64), i) for i, x in enumerate(prints)], "simhash bigint, doc bigint").cache()
+    expected = groups_by_brute_force(prints, lambda a, b: (a ^ b).bit_count() <= 3)
+    for most in (5, 100, 20_000):
+        monkeypatch.setattr(simhash, "ANCHOR_ROWS", most)
+        links = {(r["a"], r["b"]) for r in simhash.near_duplicate_links(rows).collect()}
+        links |= {(b, a) for a, b in links}
+        assert groups_by_brute_force(range(len(prints)), lambda i, j: (i, j) in links) == expected
+
+
 def test_components_equal_brute_force(spark):
     rng = random.Random(3)
     edges = [(i, i + 1) for i in range(0, 60)] + [(rng.randint(100, 300), rng.randint(100, 300)) for _ in range(90)]
@@ -162,7 +178,7 @@ def test_rules_reject_bad_texts_only(spark):
 
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(exact_search, "VECTOR_BLOCK", 40)
-    monkeypatch.setattr(exact_search, "QUERY_BLOCK", 7)
+    monkeypatch.setattr(exact_search, "QUERY_BLOCK", 40)
     rng = np.random.default_rng(9)
     rows = [(i, [float(x) for x in rng.integers(-2, 3, 6) / 256]) for i in range(150)]  # many ties
     odd = [(900, None), (901, [None] * 6), (902, [float("nan")] * 6), (903, [float("inf")] * 6)]
@@ -174,6 +190,8 @@ def test_search_equals_brute_force(spark, monkeypatch):
         order = [i for i in np.lexsort((np.arange(150), -scores)) if i != q][:5]
         expected |= {(q, k, int(i), int(scores[i])) for k, i in enumerate(order, 1)}
     assert {tuple(r) for r in exact_search.top_k(vectors, F.col("id") % 10 == 0).collect()} == expected
+    assert {tuple(r) for r in exact_search.top_k(vectors.union(vectors.filter("id = 10")), F.col("id") == 10).collect()} == {
+        row for row in expected if row[0] == 10}
     assert exact_search.top_k(vectors.filter("false"), F.lit(True)).collect() == []
 
 

@@ -7,11 +7,15 @@ one.  The anchors of a half are the words of the Hamming code of length 31,
 with the 32nd bit kept as it is: a covering code of radius 1.  So a half is
 sent to every anchor within 2 bits (covering radius plus threshold), at most
 17 of 2^27, and two halves that differ in one bit meet at an anchor.
+
+An anchor that very many fingerprints reach is split by the other half: as two
+that are linked differ there in at most three bits, one of its four bytes is
+the same in both, and they meet again where this byte is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +29,8 @@ from tillcast.llm.text import filled
 from tillcast.session import cut_lineage
 
 MAX_BITS = 3
+#: Fingerprints that are compared at one anchor; anchors with more are split.
+ANCHOR_ROWS = 20_000
 #: The set bits of every byte, most significant first.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 _COLUMN = np.arange(8, dtype=np.int64) * 256
@@ -122,27 +128,69 @@ def near_duplicate_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be from 0 to {MAX_BITS}")
 
+    met = cut_lineage(_at_anchors(prints).repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+        _comparer(max_bits, ANCHOR_ROWS), _MET))
+    links, crowded = met.filter("anchor < 0").select("a", "b"), met.filter("anchor >= 0")
+    if crowded.isEmpty():
+        return links
+    # The half that did not lead to the anchor, byte by byte; the anchor's number is hashed together with the byte's place.
+    other = F.expr("case when anchor >= 4294967296L then a & 4294967295L else shiftrightunsigned(a, 32) end")
+    split = crowded.select("anchor", F.col("a").alias("simhash"), F.col("b").alias("doc"),
+                           F.posexplode(F.array(*[F.shiftrightunsigned(other, 8 * i).bitwiseAND(F.lit(255)) for i in range(4)])))
+    split = split.select(F.xxhash64("anchor", "pos", "col").alias("anchor"), "simhash", "doc")
+    more = split.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_comparer(max_bits, None), _MET)
+    return links.union(more.select("a", "b"))
+
+
+_MET = "a bigint, b bigint, anchor bigint"
+
+
+def _comparer(max_bits: int, most: int | None) -> Callable:
+    """A function for ``mapInPandas`` that compares the fingerprints at each anchor; rows come sorted by anchor.
+
+    Links have the anchor -1.  The fingerprints and documents of anchors with
+    more than ``most`` rows are passed on as they are, with their anchor, so a
+    task never holds all of them.
+    """
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        a, b = _stars(rows["anchor"].to_numpy(), rows["simhash"].to_numpy().view(np.uint64), rows["doc"].to_numpy(), max_bits)
+        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b), "anchor": -1}).drop_duplicates()
+
+    def passed_on(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.rename(columns={"simhash": "a", "doc": "b"})[["a", "b", "anchor"]]
+
+    def finished(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        if most is not None and len(rows) > most:
+            many = rows.groupby("anchor")["anchor"].transform("size") > most
+            yield passed_on(rows[many])
+            rows = rows[~many]
+        if len(rows):
+            yield links(rows)
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []  # the rows so far of the last anchor, which may go on in the next batch
+        crowded = None  # the last anchor, if it had too many rows already
         for batch in batches:
+            if crowded is not None:
+                yield passed_on(batch[batch["anchor"] == crowded])
+                batch = batch[batch["anchor"] != crowded]
             if batch.empty:
                 continue
-            last = batch["anchor"].iloc[-1]
+            crowded, last = None, batch["anchor"].iloc[-1]
             ready = batch[batch["anchor"] != last]
             if held and (len(ready) or held[-1]["anchor"].iloc[-1] != last):
                 ready, held = pd.concat([*held, ready]), []
             if len(ready):
-                yield links(ready)
+                yield from finished(ready)
             held.append(batch[batch["anchor"] == last])
+            if most is not None and sum(map(len, held)) > most:
+                yield passed_on(pd.concat(held))
+                held, crowded = [], last
         if held:
-            yield links(pd.concat(held))
-
-    def links(rows: pd.DataFrame) -> pd.DataFrame:
-        a, b = _stars(rows["anchor"].to_numpy(), rows["simhash"].to_numpy().view(np.uint64), rows["doc"].to_numpy(), max_bits)
-        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
+            yield from finished(pd.concat(held))
 
-    dealt = _at_anchors(prints).repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInPandas(compare, "a bigint, b bigint")
+    return compare
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3,
