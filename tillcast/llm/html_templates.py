@@ -324,10 +324,9 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     # A page is given only those texts of the templates that it has, so a template may have any size.
     texts = found.select("page", F.explode(F.array("site", F.lit(0).cast("bigint"))).alias("site"), "texts.text").select(
         "page", "site", F.explode("text").alias("text")).filter("text is not null")
-    known = texts.join(templates, ["site", "text"]).groupBy("page").agg(F.collect_set("text").alias("_template"))
-    slots = found.select("page", "site").distinct().join(broadcast_if_small(cut_lineage(main_slots(found))), "site")
-    known = cut_lineage(slots.groupBy("page").agg(F.first("slot").alias("_slot")).join(known, "page", "full")
-                        .withColumnRenamed("page", "_page"))
+    known = cut_lineage(texts.join(templates, ["site", "text"]).groupBy(F.col("page").alias("_page")).agg(
+        F.collect_set("text").alias("_template")))
+    slots = cut_lineage(main_slots(found).select(F.col("site").alias("_site"), F.col("slot").alias("_slot")))
 
     @F.pandas_udf("string")
     def read(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -336,7 +335,8 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
                              for t, k, s in zip(filled(texts), known, slots)], dtype="object")
 
     kept = pages.drop("text")
-    out = kept.join(broadcast_if_small(known, 5_000), number == known["_page"], "left")
+    out = kept.join(broadcast_if_small(slots), F.xxhash64(host) == slots["_site"], "left")
+    out = out.join(broadcast_if_small(known, 5_000), number == known["_page"], "left")
     # Elements are numbered from 0, so -1 stands for none: pandas would turn numbers beside nulls into fractions.
     out = out.withColumn("text", read.asNondeterministic()(F.col(source), F.col("_template"), F.coalesce("_slot", F.lit(-1))))
     return out.select(*[c for c in kept.columns if c != source], "text")
