@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.schema import KEY
 
 SERIES = ("store_id", "product_id")
+#: Products whose stock-outs a task compares with all others of their category at a time.
+PRODUCT_BLOCK = 256
 
 
 def uncensored_demand(panel: DataFrame) -> DataFrame:
@@ -59,3 +63,57 @@ def discount_elasticity(panel: DataFrame, products: DataFrame) -> DataFrame:
     return sums.join(kinds, "product_id").groupBy("first_category_id").agg(
         F.sum("n").alias("n_rows"), F.count(changed).alias("n_series"),
         F.try_divide(F.sum(F.when(F.col("changes"), F.col("xy"))), F.sum(F.when(F.col("changes"), F.col("xx")))).alias("elasticity"))
+
+
+def stockout_substitution(panel: DataFrame, products: DataFrame) -> DataFrame:
+    """Which products of the same third-level category sell more while another one is out of stock.
+
+    Two products are compared in every store, day and hour known for both in
+    which the substitute is in stock.  Its usual sale in an hour of the day is
+    the mean over days on which the store had the other product too.  Returns
+    for each ordered pair ``out_hours`` (hours without the product that have a
+    usual sale), what the substitute ``sold`` in them, what was ``expected``,
+    and ``lift``, their ratio (null unless something was expected).
+
+    A task compares the products of one category in one store by matrix
+    products over the days, so only one row per pair and store is shuffled.
+    """
+    kinds = products.filter("third_category_id is not null").select("product_id", "third_category_id")
+    hours = F.arrays_zip(F.col("hours_sale").alias("sale"), F.col("hours_stock_status").alias("status"))
+    known = F.transform(hours, lambda h: F.when(h["status"].isNotNull(), h["sale"]))
+    stock = F.transform(hours, lambda h: F.when(h["status"] > 0, 1.0).otherwise(0.0))
+    rows = panel.filter("hours_sale is not null and hours_stock_status is not null").select(
+        *KEY, known.alias("sale"), stock.alias("stock")).join(kinds, "product_id")
+    pairs = rows.groupBy("store_id", "third_category_id").applyInPandas(
+        _compare_products, "product_id bigint, substitute_id bigint, out_hours bigint, sold double, expected double")
+    out = pairs.groupBy("product_id", "substitute_id").agg(*[F.sum(c).alias(c) for c in ("out_hours", "sold", "expected")])
+    return out.withColumn("lift", F.when(F.col("expected") > 0, F.col("sold") / F.col("expected")))
+
+
+def _compare_products(rows: pd.DataFrame) -> pd.DataFrame:
+    """The pairs of one store and category, for a block of products that run out at a time."""
+    day, days = pd.factorize(rows["dt"])
+    item, items = pd.factorize(rows["product_id"])
+    sale = np.full((max(map(len, rows["sale"])), len(days), len(items)), np.nan)
+    stock = np.zeros_like(sale)
+    for d, i, sold, had in zip(day, item, rows["sale"], rows["stock"]):
+        sale[: len(sold), d, i], stock[: len(had), d, i] = sold, had
+    known = ~np.isnan(sale)
+    had, missing = known & (stock > 0), known & (stock == 0)
+    sold = np.where(had, sale, 0.0)
+    short, found = np.flatnonzero(missing.any(axis=(0, 1))), []
+    for start in range(0, len(short), PRODUCT_BLOCK):
+        these = short[start:start + PRODUCT_BLOCK]
+        sums = np.zeros((3, len(these), len(items)))
+        for hour in range(len(sale)):
+            out, both = missing[hour][:, these].T.astype(float), had[hour][:, these].T.astype(float)
+            n_usual, n_out = both @ had[hour].astype(float), out @ had[hour].astype(float)
+            scored = (n_usual > 0) & (n_out > 0)
+            usual = np.divide(both @ sold[hour], n_usual, out=np.zeros_like(n_usual), where=scored)
+            sums += np.where(scored, (n_out, out @ sold[hour], n_out * usual), 0.0)
+        sums[0, np.arange(len(these)), these] = 0  # a product is no substitute for itself
+        a, b = np.nonzero(sums[0])
+        found.append(pd.DataFrame({"product_id": items[these[a]], "substitute_id": items[b], "out_hours": sums[0, a, b].astype("int64"),
+                                   "sold": sums[1, a, b], "expected": sums[2, a, b]}))
+    return pd.concat(found) if found else pd.DataFrame(
+        {"product_id": [], "substitute_id": [], "out_hours": [], "sold": [], "expected": []})

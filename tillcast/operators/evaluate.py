@@ -315,3 +315,33 @@ def forecast_drift(errors: DataFrame, recent_days: int = 7) -> DataFrame:
     limit = 2 * F.col("_spread") / F.sqrt(F.lit(float(recent_days))) + 1e-9
     moved = F.abs(F.col("recent_bias") - F.col("prior_bias")) > limit
     return rows.withColumn("alert", F.coalesce(moved, F.lit(False))).drop("_spread")
+
+
+def store_explorer(forecasts: DataFrame, panel: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Daily actual and forecast sales with their error, in total and by city, store and category within a store.
+
+    ``forecasts`` holds one forecast per store, product and day (see
+    :func:`champion_forecast`).  Sales without a forecast count, as do
+    forecasts without sales.  Columns: ``level`` (``total``, ``city``,
+    ``store`` or ``category``), the group's ids (null above its level), ``dt``,
+    ``actual`` and ``pred`` (null if there are none), ``n_scored`` (records with
+    both) and ``abs_error`` over those.  Stores and products that are not in
+    their tables have null cities and categories.
+
+    Records are summed by store, category and day first; the levels add up these sums.
+    """
+    key = ["store_id", "product_id", "dt"]
+    rows = panel.select(*key, "sale_amount").join(forecasts.select(*key, F.col("pred").alias("_pred")), key, "full")
+    error = F.abs(F.col("_pred") - F.col("sale_amount"))
+    sums = rows.join(products.select("product_id", "first_category_id"), "product_id", "left").groupBy(
+        "store_id", "first_category_id", "dt").agg(
+        F.sum("sale_amount").alias("actual"), F.sum("_pred").alias("pred"), F.count(error).alias("n_scored"),
+        F.coalesce(F.sum(error), F.lit(0.0)).alias("abs_error"))
+    sums = sums.join(stores.select("store_id", "city_id"), "store_id", "left")
+    groups = ["city_id", "store_id", "first_category_id"]
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), *[
+        (F.col(c) if c in shown else F.lit(None).cast("bigint")).alias(c) for c in groups])
+        for level, shown in (("total", groups[:0]), ("city", groups[:1]), ("store", groups[:2]), ("category", groups))])
+    sums = sums.select(F.explode(levels).alias("_group"), "dt", "actual", "pred", "n_scored", "abs_error")
+    return sums.select("_group.*", "dt", "actual", "pred", "n_scored", "abs_error").groupBy("level", *groups, "dt").agg(
+        *[F.sum(c).alias(c) for c in ("actual", "pred", "n_scored", "abs_error")])

@@ -124,3 +124,43 @@ def with_holdout_split(rows: DataFrame, days: int = 30) -> DataFrame:
 def holdout_split(rows: DataFrame, days: int = 30) -> DataFrame:
     """Key, split and cutoff of every trainable row."""
     return with_holdout_split(rows, days).select(*KEY, "split", "cutoff")
+
+
+def point_in_time_features(submissions: DataFrame, records: DataFrame) -> DataFrame:
+    """Each issued forecast with the sales features as they were known when it was issued.
+
+    ``records`` are valid sales records before reduction to the current ones.
+    Of each day before the target day, the record that was current at
+    ``issued_at`` counts; days without sales in it do not.  With fewer than
+    seven known sales ``lag_7`` is the newest.  ``y`` is the sale of the target
+    day as known today.  Exact repeats of a forecast count once.
+
+    A series' records, a few per calendar day, become one sorted array.  Every
+    forecast reads its own past from it, so forecasts are not multiplied by days.
+    """
+    series = list(SERIES_KEY)
+    record = F.struct("dt", "ingested_at", F.col(TARGET).alias("sale"))
+    history = records.groupBy(*series).agg(F.sort_array(F.collect_set(record), asc=False).alias("_all"))
+    issued = submissions.select("submission_id", *series, "target_dt", "issued_at").distinct()
+    rows = issued.join(history, series, "left")
+
+    def current(column: str):
+        """The first record of each day, the one landed last; of those landed together, the one with the larger sale."""
+        past = F.col(column)
+        return F.filter(past, lambda r, i: (i == 0) | (F.get(past, i - 1)["dt"] != r["dt"]))
+
+    rows = rows.withColumn("_past", F.filter("_all", lambda r: (r["dt"] < F.col("target_dt")) & (r["ingested_at"] <= F.col("issued_at"))))
+    rows = rows.withColumn("_known", F.filter(current("_past"), lambda r: r["sale"].isNotNull()))
+    days = F.coalesce(F.size("_known"), F.lit(0))
+
+    def mean(n: int):
+        newest = F.slice("_known", 1, n)
+        return F.try_divide(F.aggregate(newest, F.lit(0.0), lambda total, r: total + r["sale"]), F.size(newest))
+
+    newest = F.get("_known", F.lit(0))
+    return rows.select(
+        "submission_id", *series, "target_dt", "issued_at", F.greatest(days, F.lit(0)).cast("bigint").alias("known_days"),
+        newest["dt"].alias("known_to"), newest["sale"].alias("lag_1"),
+        F.when(days >= 7, F.get("_known", F.lit(6))["sale"]).otherwise(newest["sale"]).alias("lag_7"),
+        mean(7).alias("roll_7_mean"), mean(30).alias("roll_30_mean"),
+        F.get(F.filter("_all", lambda r: r["dt"] == F.col("target_dt")), F.lit(0))["sale"].alias("y"))

@@ -18,3 +18,9 @@ def discount_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How strongly sales respond to price cuts in each product category."""
     return demand.discount_elasticity(clean_panel(spark, tables_dir, ("discount",), by_series=True),
                                       read_table(spark, tables_dir, "products"))
+
+
+def stockout_substitution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which similar products sell more in a store while a product is out of stock."""
+    return demand.stockout_substitution(clean_panel(spark, tables_dir, ("hours_sale", "hours_stock_status")),
+                                        read_table(spark, tables_dir, "products"))

@@ -108,3 +108,14 @@ def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def paired_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of every two forecasting models is better on the rows that both forecast, beyond day-to-day chance."""
     return confidence.paired_comparison(_scored(spark, tables_dir))
+
+
+def store_explorer_extract(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Daily sales, forecasts and errors in total, by city, by store and by category in a store; also written as CSV."""
+    panel = clean_panel(spark, tables_dir, SALES)
+    extract = cut_lineage(evaluate.store_explorer(
+        evaluate.champion_forecast(_latest(spark, tables_dir), panel), panel,
+        tables.read_table(spark, tables_dir, "stores"), tables.read_table(spark, tables_dir, "products")))
+    path = out_path or f"{run_dir(spark, 'explorer')}/store_explorer.csv"
+    reports.write_csv_report(extract, path, order_by=["level", "city_id", "store_id", "first_category_id", "dt"])
+    return extract

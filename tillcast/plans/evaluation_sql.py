@@ -250,3 +250,23 @@ means AS (SELECT model_a, model_b, count(*) AS n_rows, avg(ea) AS mae_a, avg(eb)
 SELECT model_a, model_b, n_rows, n_days, mae_a, mae_b, diff, std_error,
        CASE WHEN diff < -(2 * std_error + 1e-9) THEN model_a WHEN diff > 2 * std_error + 1e-9 THEN model_b END AS winner
 FROM means JOIN tests USING (model_a, model_b)"""
+
+STORE_EXPLORER_SQL = f"""WITH champion AS ({CHAMPION_FORECAST_SQL}),
+panel AS (WITH {PANEL_CTES} SELECT * FROM clean),
+records AS (
+  SELECT store_id, product_id, dt, c.sale_amount AS y, f.pred AS p
+  FROM panel c FULL JOIN champion f USING (store_id, product_id, dt)
+),
+placed AS (
+  SELECT s.city_id, r.store_id, p.first_category_id, r.dt, r.y, r.p
+  FROM records r LEFT JOIN stores s USING (store_id) LEFT JOIN products p USING (product_id)
+),
+levelled AS (
+  SELECT 'total' AS level, NULL::BIGINT AS city_id, NULL::BIGINT AS store_id, NULL::BIGINT AS first_category_id, dt, y, p FROM placed
+  UNION ALL SELECT 'city', city_id, NULL, NULL, dt, y, p FROM placed
+  UNION ALL SELECT 'store', city_id, store_id, NULL, dt, y, p FROM placed
+  UNION ALL SELECT 'category', city_id, store_id, first_category_id, dt, y, p FROM placed
+)
+SELECT level, city_id, store_id, first_category_id, dt, sum(y) AS actual, sum(p) AS pred, count(abs(p - y)) AS n_scored,
+       coalesce(sum(abs(p - y)), 0.0) AS abs_error
+FROM levelled GROUP BY level, city_id, store_id, first_category_id, dt"""

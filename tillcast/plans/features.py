@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators import features
-from tillcast.plans.common import clean_panel, feature_table as _feature_table, series_history
+from tillcast.operators import features, ingest
+from tillcast.plans.common import SALES, clean_panel, feature_table as _feature_table, series_history
 from tillcast.schema import KEY
+from tillcast.sources import tables
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,3 +59,9 @@ def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_split(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Train/valid split of the trainable rows at max(dt) - ``days``."""
     return features.holdout_split(features.trainable(series_history(spark, tables_dir)), days)
+
+
+def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every issued forecast with the sales features known at its issue, and the sale that came."""
+    return features.point_in_time_features(tables.submissions(spark, tables_dir),
+                                           ingest.valid_records(tables.raw_sales(spark, tables_dir), SALES))

@@ -250,3 +250,41 @@ SELECT c.store_id, c.product_id, c.dt, c.sale_amount, s.opened_on, s.closed_on,
        CASE WHEN c.dt < s.opened_on THEN 'before_open' ELSE 'after_close' END AS issue
 FROM clean c JOIN stores s USING (store_id)
 WHERE c.dt < s.opened_on OR (s.closed_on IS NOT NULL AND c.dt > s.closed_on)"""
+
+# Hours known for both products with the substitute in stock; its usual sale comes from days with both in stock.
+STOCKOUT_SUBSTITUTION_SQL = f"""WITH {PANEL_CTES},
+hours AS (
+  SELECT c.store_id, c.product_id, p.third_category_id AS kind, c.dt, h, c.hours_sale[h] AS sale, c.hours_stock_status[h] > 0 AS had
+  FROM clean c JOIN products p USING (product_id), range(1, 25) AS r(h)
+  WHERE c.hours_sale[h] IS NOT NULL AND c.hours_stock_status[h] IS NOT NULL
+),
+pairs AS (
+  SELECT a.product_id, b.product_id AS substitute_id, a.had, b.sale,
+         avg(b.sale) FILTER (a.had) OVER (PARTITION BY a.store_id, a.h, a.product_id, b.product_id) AS usual
+  FROM hours a JOIN hours b USING (store_id, kind, dt, h) WHERE b.had AND a.product_id <> b.product_id
+)
+SELECT product_id, substitute_id, count(*) AS out_hours, sum(sale) AS sold, sum(usual) AS expected,
+       CASE WHEN sum(usual) > 0 THEN sum(sale) / sum(usual) END AS lift
+FROM pairs WHERE NOT had AND usual IS NOT NULL GROUP BY 1, 2"""
+
+# Every forecast's past is worked out anew from the records landed by then.
+POINT_IN_TIME_FEATURES_SQL = f"""WITH {PANEL_CTES},
+issued AS (SELECT DISTINCT submission_id, store_id, product_id, target_dt, issued_at FROM forecast_submissions),
+past AS (
+  SELECT i.submission_id, n.dt, n.sale_amount AS sale
+  FROM issued i JOIN normalized n ON n.store_id = i.store_id AND n.product_id = i.product_id
+       AND n.dt < i.target_dt AND n.ingested_at <= i.issued_at
+  QUALIFY row_number() OVER (PARTITION BY i.submission_id, n.dt ORDER BY n.ingested_at DESC, n.sale_amount DESC NULLS LAST) = 1
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY submission_id ORDER BY dt DESC) AS k FROM past WHERE sale IS NOT NULL
+),
+known AS (
+  SELECT submission_id, count(*) AS known_days, max(dt) AS known_to, max(sale) FILTER (k = 1) AS lag_1,
+         max(sale) FILTER (k = 7) AS seventh, avg(sale) FILTER (k <= 7) AS roll_7_mean, avg(sale) FILTER (k <= 30) AS roll_30_mean
+  FROM ranked GROUP BY 1
+)
+SELECT i.*, coalesce(known_days, 0) AS known_days, known_to, lag_1, coalesce(seventh, lag_1) AS lag_7, roll_7_mean, roll_30_mean,
+       c.sale_amount AS y
+FROM issued i LEFT JOIN known USING (submission_id)
+LEFT JOIN clean c ON c.store_id = i.store_id AND c.product_id = i.product_id AND c.dt = i.target_dt"""
