@@ -243,7 +243,9 @@ def page_tokens(pages: DataFrame) -> DataFrame:
             rows = []
             for site, page, text in zip(batch["site"], batch["page"], filled(batch["html"])):
                 texts, seen = page_blocks(text)
-                blocks = [(stack[-1][0] if stack else 0, " ".join(words.split())) for words, stack, _ in texts]
+                # Texts below menus, scripts and the like are never main text, so nobody asks for them.
+                blocks = [(stack[-1][0] if stack else 0, " ".join(words.split())) for words, stack, _ in texts
+                          if ASIDE_ELEMENTS.isdisjoint(_kind(element) for _, element in stack)]
                 times = Counter((element, _hash(f"{element} {words}".encode("utf-8", "surrogatepass")))
                                 for element, words in blocks)
                 tokens = [(element, None, seen.get(element, 1)) for element in {element for element, _ in times}]
@@ -254,7 +256,8 @@ def page_tokens(pages: DataFrame) -> DataFrame:
                              [dict(zip(("element", "depth", "share", "headed"), slot)) for slot in _containers(texts, seen)]))
             yield pd.DataFrame(rows, columns=["site", "page", "content", "texts", "slots"])
 
-    return pages.select("site", "page", "html").mapInPandas(read, _TOKENS).filter(F.size("texts") > 0)
+    return pages.select("site", "page", "html").mapInPandas(read, _TOKENS).filter(
+        (F.size("texts") > 0) | (F.size("slots") > 0))
 
 
 def deduce_templates(found: DataFrame, min_support: int = 3) -> DataFrame:
