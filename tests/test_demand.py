@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from datetime import date, timedelta
 
 import pytest
 
@@ -59,3 +60,28 @@ def test_elasticity_equals_plain_python(spark):
     for kind, (n, changing, xy, xx) in sums.items():
         assert (got[kind]["n_rows"], got[kind]["n_series"]) == (n, changing)
         assert got[kind]["elasticity"] == (pytest.approx(xy / xx, rel=1e-6) if changing else None)
+
+
+def test_forecasts_use_only_the_past_and_cover_short_series(spark):
+    rows = [raw(1, p, f"2025-01-{d:02}", float(p + d % 7)) for p in (1, 2) for d in range(6, 31)]
+    rows += [raw(1, 3, "2025-01-20", 2.0), raw(1, 4, "2025-01-20", None), raw(1, 5, "2025-01-29", 9.0)]
+    panel, origin = ingest.clean_panel(frame(spark, rows)), date(2025, 1, 24)
+    got = demand.demand_forecast(panel, origin).collect()
+    assert sorted((r["product_id"], r["days_ahead"]) for r in got) == [(p, k) for p in (1, 2, 3, 4) for k in range(1, 15)]
+    assert all(r["pred"] >= 0 and r["dt"] == origin + timedelta(days=r["days_ahead"]) for r in got)
+    assert set(got) == set(demand.demand_forecast(panel.filter("dt <= '2025-01-24'"), origin).collect())
+    assert demand.demand_forecast(panel.filter("product_id = 4"), origin).collect() == []
+
+
+def test_forecasts_beat_the_newest_day_and_the_mean(spark):
+    tables = data_dir("sf0.001")
+    got = jobs.demand_forecast(spark, tables).toPandas()
+    panel = jobs.uncensored_demand(spark, tables).toPandas()
+    origin = min(got["origin"])
+    past = panel[panel["dt"] <= origin].dropna(subset="sale_amount").sort_values("dt").groupby(["store_id", "product_id"])
+    known = past.agg(newest=("demand", "last"), mean=("sale_amount", lambda sales: sales.tail(30).mean())).reset_index()
+    sold = panel[(panel["oos_hours"] == 0) & panel["sale_amount"].notna()]
+    rows = got[got["origin"] == origin].merge(known).merge(sold, on=["store_id", "product_id", "dt"])
+    error = {c: rows[c] - rows["sale_amount"] for c in ("pred", "newest", "mean")}
+    assert (error["pred"] ** 2).mean() < (error["newest"] ** 2).mean()
+    assert abs(error["pred"].mean()) < abs(error["mean"].mean())

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.schema import KEY
+from tillcast.session import cut_lineage
 
 SERIES = ("store_id", "product_id")
 #: Products whose stock-outs a task compares with all others of their category at a time.
@@ -117,3 +122,62 @@ def _compare_products(rows: pd.DataFrame) -> pd.DataFrame:
                                    "sold": sums[1, a, b], "expected": sums[2, a, b]}))
     return pd.concat(found) if found else pd.DataFrame(
         {"product_id": [], "substitute_id": [], "out_hours": [], "sold": [], "expected": []})
+
+
+def demand_forecast(panel: DataFrame, origin: date, days: int = 14) -> DataFrame:
+    """What each series would sell on the ``days`` days after ``origin`` if never out of stock.
+
+    Only panel rows up to ``origin`` are used, for missed sales too.  A linear
+    model weighs the level of a series over its whole past, 30 days, 7 days and
+    its newest day, and the day of the week.  It learns from forecasts that
+    could have been made one to four weeks before the end of the past.  Levels
+    of short series lean on that of all series, so every series gets a
+    forecast, one without sales as well.  Without days to learn from, the level
+    over 30 days is the forecast; without any sales there are no rows.
+    """
+    past = panel.filter(F.col("dt") <= F.lit(origin))
+    known = cut_lineage(uncensored_demand(past).select(*KEY, "demand"))
+    cuts = [origin - timedelta(days=back) for back in (0, 14, 21, 28)]
+    levels = cut_lineage(_levels(known, cuts))
+    ahead = levels.withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(days)))).withColumn(
+        "dt", F.date_add("cut", F.col("days_ahead")))
+    ahead = _with_weekday(ahead, known, cuts)
+    wanted = ahead.filter(F.col("cut") == F.lit(origin))
+    seen = ahead.filter(F.col("cut") < F.lit(origin)).join(known.filter("demand is not null"), list(KEY))
+    if seen.isEmpty():
+        pred = F.col("level_30")
+    else:
+        x = ["level", "level_30", "level_7", "newest", "weekday"]
+        assembler = VectorAssembler(inputCols=x, outputCol="_x")
+        model = LinearRegression(featuresCol="_x", labelCol="demand", regParam=1e-6).fit(assembler.transform(seen))
+        pred = F.lit(float(model.intercept)) + sum(F.lit(float(w)) * F.col(c) for w, c in zip(model.coefficients, x))
+    return wanted.select(F.lit(origin).alias("origin"), *KEY, "days_ahead", F.greatest(F.lit(0.0), pred).alias("pred")).select(
+        "origin", *KEY, "days_ahead", "pred")
+
+
+def _levels(known: DataFrame, cuts: list[date], weight: float = 3.0) -> DataFrame:
+    """Each series' mean demand before each of ``cuts``, where shorter periods lean on longer ones by ``weight`` days."""
+    cut = F.explode(F.array(*[F.lit(c) for c in cuts]))
+    rows = known.withColumn("cut", cut).filter("dt <= cut")
+
+    def sums(days: int) -> list:
+        recent = F.when(F.col("dt") > F.date_sub("cut", days), F.col("demand"))
+        return [F.coalesce(F.sum(recent), F.lit(0.0)).alias(f"_sum_{days}"), F.count(recent).alias(f"_n_{days}")]
+
+    found = rows.groupBy(*SERIES, "cut").agg(
+        F.coalesce(F.sum("demand"), F.lit(0.0)).alias("_sum"), F.count("demand").alias("_n"), *sums(30), *sums(7),
+        F.max_by("demand", F.when(F.col("demand").isNotNull(), F.col("dt"))).alias("newest"))
+    overall = rows.groupBy("cut").agg(F.avg("demand").alias("_overall")).filter("_overall is not null")  # one row per cut
+    found = found.join(F.broadcast(overall), "cut")
+    for name, total, longer in (("level", "", "_overall"), ("level_30", "_30", "level"), ("level_7", "_7", "level_30")):
+        found = found.withColumn(name, (F.col(f"_sum{total}") + weight * F.col(longer)) / (F.col(f"_n{total}") + weight))
+    return found.select(*SERIES, "cut", "level", "level_30", "level_7", F.coalesce("newest", "level").alias("newest"))
+
+
+def _with_weekday(ahead: DataFrame, known: DataFrame, cuts: list[date]) -> DataFrame:
+    """Adds ``weekday``: the 30-day level times what its day of the week usually sells against the others."""
+    rows = known.withColumn("cut", F.explode(F.array(*[F.lit(c) for c in cuts]))).filter("dt <= cut")
+    usual = rows.groupBy("cut", F.weekday("dt").alias("_day")).agg(F.avg("demand").alias("_usual"))  # 7 rows per cut
+    usual = usual.withColumn("_factor", F.try_divide("_usual", F.avg("_usual").over(Window.partitionBy("cut"))))
+    ahead = ahead.withColumn("_day", F.weekday("dt")).join(F.broadcast(usual), ["cut", "_day"], "left")
+    return ahead.withColumn("weekday", F.col("level_30") * F.coalesce("_factor", F.lit(1.0)))
