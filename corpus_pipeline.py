@@ -42,17 +42,26 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group whose fingerprints are linked by at most 3 differing bits."""
+    """Keeps one document of each group whose fingerprints are linked by at most 3 differing bits.
+
+    Null and empty texts are one group.  Of rows that repeat a key one stays; rows without a key all stay.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that the sources' words come near their target weights."""
+    """Repeats or leaves out documents so that the sources' words come near their target weights.
+
+    Documents without a source are a source of their own.
+    """
     return mixing.repeat_copies(mixing.mix_sources(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of every document with their places in sequences of 2048 tokens."""
+    """The token ids of every document with their places in sequences of 2048 tokens.
+
+    A null or empty text is one token, the end mark; repeated rows are packed each on their own.
+    """
     pieces = packing.tokenized_pieces(docs, jobs.vocabulary(), capacity=2048, id_bytes=2)
     return packing.pack(pieces, capacity=2048, tasks=packing.tasks_for(docs))
 
