@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import frame, raw
-from tillcast.operators import additive, models, profile
+from tillcast.operators import additive, ingest, models, profile
 from tillcast.plans.ingest import PanelStore, ingest_to
 from tillcast.plans.panel_load import merge_landed
 from tillcast.schema import FEATURES
@@ -42,3 +42,16 @@ def test_short_noisy_history_is_forecast_near_its_level(days):
     table = pd.DataFrame({"ds": ds, "y": 100 + rng.normal(0, 5, len(ds))} | {c: 1.0 for c in additive.REGRESSORS})
     pred = additive.fit_predict(table[:days], table[days:])
     assert np.abs(pred - 100).mean() < 15
+
+
+def executed_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("by_series", [False, True])
+def test_records_are_dealt_out_before_they_are_sorted(spark, by_series):
+    records = frame(spark, [raw(1, 1, sale=1.0), raw(1, 1, sale=2.0), raw(1, 2)])
+    panel = ingest.clean_panel(records, by_series=by_series)
+    assert {r["product_id"]: r["sale_amount"] for r in panel.collect()} == {1: 2.0, 2: 1.0}
+    before_shuffle = executed_plan(ingest.clean_panel(records, by_series=by_series)).split("Exchange")[-1]
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
