@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rows import frame, raw
-from tillcast.operators import additive, ingest, models, profile
+from rows import frame, raw, series
+from tillcast.operators import additive, features, forecast, ingest, models, profile
 from tillcast.plans.ingest import PanelStore, ingest_to
 from tillcast.plans.panel_load import merge_landed
 from tillcast.schema import FEATURES
@@ -55,3 +55,10 @@ def test_records_are_dealt_out_before_they_are_sorted(spark, by_series):
     assert {r["product_id"]: r["sale_amount"] for r in panel.collect()} == {1: 2.0, 2: 1.0}
     before_shuffle = executed_plan(ingest.clean_panel(records, by_series=by_series)).split("Exchange")[-1]
     assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_totals_of_a_forecast_do_not_run_the_model_again(spark):
+    table = features.feature_table(ingest.clean_panel(frame(spark, series(1, 1, [float(d % 7) for d in range(60)]))))
+    model = models.fit_gbt(features.feature_matrix(table), replace(models.HISTGB, rounds=3))
+    total = forecast.daily_forecast_total(forecast.recursive_forecast(model, table, 14))
+    assert total.count() == 14 and "InPandas" not in executed_plan(total)
