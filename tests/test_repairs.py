@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import frame, raw, series
-from tillcast.operators import additive, features, forecast, ingest, models, profile
+from tillcast.operators import additive, explain, features, forecast, ingest, models, profile
 from tillcast.plans.ingest import PanelStore, ingest_to
 from tillcast.plans.panel_load import merge_landed
 from tillcast.schema import FEATURES
@@ -62,3 +62,19 @@ def test_totals_of_a_forecast_do_not_run_the_model_again(spark):
     model = models.fit_gbt(features.feature_matrix(table), replace(models.HISTGB, rounds=3))
     total = forecast.daily_forecast_total(forecast.recursive_forecast(model, table, 14))
     assert total.count() == 14 and "InPandas" not in executed_plan(total)
+
+
+def test_only_permuted_values_that_differ_are_scored_again(spark):
+    class LastSale:
+        def transform(self, rows):
+            self.scored = rows
+            return rows.withColumn("prediction", F.col("lag_1"))
+
+    constant = [F.lit(1.0).alias(c) for c in FEATURES if c != "lag_1"]
+    rows = spark.range(40).select(F.lit(1).alias("store_id"), F.col("id").alias("product_id"), F.lit("2025-01-06").cast("date").alias("dt"),
+                                  F.col("id").cast("double").alias("lag_1"), F.col("id").cast("double").alias("y"), *constant)
+    model = LastSale()
+    found = {r["feature"]: r for r in explain.permutation_importance(model, rows, repeats=3).collect()}
+    assert model.scored.count() == 3 * 40
+    assert found.pop("lag_1")["importance"] > 0 and len(found) == 16
+    assert all((r["importance"], r["std"]) == (0, 0) for r in found.values())
