@@ -20,6 +20,24 @@ def test_missed_sales_of_two_days(spark):
     assert [(r["oos_hours"], r["lost_sales"], r["demand"]) for _, r in sorted(got.items())] == [(0, 0.0, 6.0), (1, 4.0, 7.0)]
 
 
+def executed_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hours_of_unequal_or_missing_arrays(spark):
+    days = [raw(1, None, "2025-01-06", 6.0, hours_sale=[2.0, 4.0, 8.0], hours_stock_status=[1, 1]),
+            raw(1, None, "2025-01-07", 3.0, hours_sale=[1.0], hours_stock_status=[0, 0, 0]),
+            raw(1, None, "2025-01-08", 5.0, hours_sale=None), raw(1, 2, "2025-01-06", None, hours_sale=None, hours_stock_status=None)]
+    got = demand.uncensored_demand(ingest.clean_panel(frame(spark, days))).orderBy("product_id", "dt").collect()
+    assert [(r["oos_hours"], r["lost_sales"], r["demand"]) for r in got] == [(0, 0.0, 6.0), (1, 1.0, 4.0), (0, 0.0, 5.0), (0, 0.0, None)]
+
+
+def test_hours_are_not_sorted_by_series(spark):
+    panel = ingest.clean_panel(frame(spark, [raw(1, 1), raw(1, 2)]), by_series=True)
+    plan = executed_plan(demand.uncensored_demand(panel))
+    assert plan.count("Exchange") == 1 and "Window" not in plan
+
+
 def test_demand_equals_plain_python(spark):
     panel = clean_panel(spark, data_dir("odd")).collect()
     seen = defaultdict(list)

@@ -28,21 +28,28 @@ def uncensored_demand(panel: DataFrame) -> DataFrame:
     Returns the key, ``sale_amount``, ``oos_hours``, ``lost_sales`` and
     ``demand`` (null if the sales are).
 
-    A day's hours stay in one row.  The usual sales are window aggregates over
-    a series, a sum and a count for each hour that occurs, so rows are shuffled
-    once.
+    A series' days, at most one per calendar day, are gathered in one row, and
+    their hours stay in arrays.  So a panel dealt out by series is not shuffled
+    again, and hours are neither sorted nor spilled.
     """
     hours = F.arrays_zip(F.col("hours_sale").alias("sale"), F.col("hours_stock_status").alias("status"))
-    rows = panel.select(*KEY, "sale_amount", F.posexplode_outer(hours).alias("hour", "at"))
-    known = F.col("at.sale").isNotNull() & F.col("at.status").isNotNull()
-    rows = rows.withColumn("in_stock", F.when(known, F.col("at.status") > 0)).withColumn("sale", F.col("at.sale"))
-    usual = F.avg(F.when(F.col("in_stock"), F.col("sale"))).over(Window.partitionBy(*SERIES, "hour"))
-    rows = rows.withColumn("usual", usual)
-    missed = F.when(~F.col("in_stock"), F.greatest(F.lit(0.0), F.coalesce(F.col("usual") - F.col("sale"), F.lit(0.0))))
-    out = rows.groupBy(*KEY).agg(F.first("sale_amount").alias("sale_amount"),
-                                 F.count_if(~F.col("in_stock")).cast("int").alias("oos_hours"),
-                                 F.coalesce(F.sum(missed), F.lit(0.0)).alias("lost_sales"))
-    return out.withColumn("demand", F.col("sale_amount") + F.col("lost_sales"))
+    had = F.transform(hours, lambda h: F.when(h["status"] > 0, h["sale"]))
+    lacked = F.transform(hours, lambda h: F.when(h["status"] <= 0, h["sale"]))
+    day = F.struct("dt", "sale_amount", had.alias("had"), lacked.alias("lacked"))
+    series = panel.groupBy(*SERIES).agg(F.collect_list(day).alias("_days"), F.max(F.size(hours)).alias("_hours"))
+
+    def usual(hour):
+        sales = F.filter(F.transform("_days", lambda d: F.get(d["had"], hour)), lambda sale: sale.isNotNull())
+        return F.try_divide(F.aggregate(sales, F.lit(0.0), lambda total, sale: total + sale), F.size(sales))
+
+    every = F.when(F.col("_hours") > 0, F.sequence(F.lit(0), F.col("_hours") - 1))
+    rows = series.select(*SERIES, F.transform(every, usual).alias("_usual"), "_days")
+    rows = rows.select(*SERIES, "_usual", F.explode("_days").alias("_day")).select(*SERIES, "_usual", "_day.*")
+    missed = F.filter(F.zip_with("_usual", "lacked", lambda usual, sale: usual - sale), lambda sale: sale > 0)
+    lost = F.coalesce(F.aggregate(missed, F.lit(0.0), lambda total, sale: total + sale), F.lit(0.0))
+    out_of_stock = F.size(F.filter("lacked", lambda sale: sale.isNotNull()))
+    return rows.select(*KEY, "sale_amount", F.greatest(F.coalesce(out_of_stock, F.lit(0)), F.lit(0)).alias("oos_hours"),
+                       lost.alias("lost_sales")).withColumn("demand", F.col("sale_amount") + F.col("lost_sales"))
 
 
 def discount_elasticity(panel: DataFrame, products: DataFrame) -> DataFrame:
