@@ -38,6 +38,11 @@ def test_hours_are_not_sorted_by_series(spark):
     assert plan.count("Exchange") == 1 and "Window" not in plan
 
 
+def test_a_panel_dealt_out_by_key_is_shuffled_once_more(spark):
+    plan = executed_plan(demand.uncensored_demand(ingest.clean_panel(frame(spark, [raw(1, 1), raw(1, 2)]))))
+    assert plan.count("Exchange") == 2
+
+
 def test_demand_equals_plain_python(spark):
     panel = clean_panel(spark, data_dir("odd")).collect()
     seen = defaultdict(list)

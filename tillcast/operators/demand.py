@@ -146,11 +146,14 @@ def demand_forecast(panel: DataFrame, origin: date, days: int = 14) -> DataFrame
     known = cut_lineage(uncensored_demand(past).select(*KEY, "demand"))
     cuts = [origin - timedelta(days=back) for back in (0, 14, 21, 28)]
     levels = cut_lineage(_levels(known, cuts))
-    ahead = levels.withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(days)))).withColumn(
-        "dt", F.date_add("cut", F.col("days_ahead")))
-    ahead = _with_weekday(ahead, known, cuts)
-    wanted = ahead.filter(F.col("cut") == F.lit(origin))
-    seen = ahead.filter(F.col("cut") < F.lit(origin)).join(known.filter("demand is not null"), list(KEY))
+    first = levels.filter(F.col("cut") == F.lit(origin)).withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    wanted = _with_weekday(first.withColumn("dt", F.date_add("cut", F.col("days_ahead"))), known, cuts)
+    # Levels, a few rows per series, meet the days that followed them, so no forecast is made only to find its day.
+    followed = known.filter(F.col("demand").isNotNull() & (F.col("dt") > F.lit(min(cuts))))
+    seen = levels.filter(F.col("cut") < F.lit(origin)).hint("merge").join(followed, list(SERIES)).withColumn(
+        "days_ahead", F.datediff("dt", "cut")).filter(F.col("days_ahead").between(1, days))
+    # The model adds rows up in a fixed order, so that a forecast can be repeated.
+    seen = _with_weekday(seen, known, cuts).sortWithinPartitions("cut", *KEY)
     if seen.isEmpty():
         pred = F.col("level_30")
     else:

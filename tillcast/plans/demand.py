@@ -32,6 +32,6 @@ def stockout_substitution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
     """Demand of each series over the next 14 days, and as it would have been forecast 14 days ago, to be checked."""
-    panel = cut_lineage(clean_panel(spark, tables_dir, ("sale_amount", "hours_sale", "hours_stock_status")))
+    panel = cut_lineage(clean_panel(spark, tables_dir, ("hours_sale", "hours_stock_status"), by_series=True))
     last = panel.agg(F.max("dt")).first()[0] or date.min + timedelta(days=60)  # an empty panel has no series to forecast
     return demand.demand_forecast(panel, last - timedelta(days=days), days).unionByName(demand.demand_forecast(panel, last, days))
