@@ -108,3 +108,10 @@ def test_holdout_test_scores_the_last_days(spark):
     errors = [(r["y_pred"] - r["y_true"]) ** 2 for r in found]
     assert found[-1]["rmse_to_date"] == pytest.approx(np.mean(errors) ** 0.5)
     assert all(r["n_rows"] > 0 and r["naive"] >= 0 for r in found)
+
+
+def test_a_snapshot_is_written_without_keeping_its_rows_in_memory(spark, monkeypatch):
+    rows = spark.range(5)
+    monkeypatch.setattr(type(rows), "persist", lambda *_: pytest.fail("rows are kept in memory"))
+    path = snapshots.write_snapshot(rows, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert path.endswith("/train_sample_5.parquet") and spark.read.parquet(path).count() == 5

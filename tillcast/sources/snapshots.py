@@ -85,10 +85,9 @@ def write_snapshot(sample: DataFrame, root: str) -> str:
     """Writes ``sample`` as the snapshot ``train_sample_<rows>.parquet`` under ``root``.
 
     An existing snapshot of the same name is replaced.  Returns its path.
+    Rows are counted before they are written, and not kept in memory between:
+    decoded, they take many times the room of the files that they come from.
     """
-    sample = sample.persist()
-    n_rows = sample.count()
-    path = snapshot_path(root, n_rows)
+    path = snapshot_path(root, sample.count())
     sample.write.mode("overwrite").parquet(path)
-    sample.unpersist()
     return path
