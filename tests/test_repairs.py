@@ -57,6 +57,15 @@ def test_records_are_dealt_out_before_they_are_sorted(spark, by_series):
     assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
 
 
+@pytest.mark.parametrize("by_series", [False, True])
+def test_larger_tables_are_reduced_in_more_partitions(spark, monkeypatch, by_series):
+    monkeypatch.setattr(ingest, "PARTITION_RECORDS", 3)
+    records = frame(spark, [raw(1, p, sale=float(n)) for p in range(30) for n in (1, 2)])
+    panel = ingest.clean_panel(records, by_series=by_series)
+    assert panel.rdd.getNumPartitions() == 20
+    assert {r["product_id"]: r["sale_amount"] for r in panel.collect()} == {p: 2.0 for p in range(30)}
+
+
 def test_totals_of_a_forecast_do_not_run_the_model_again(spark):
     table = features.feature_table(ingest.clean_panel(frame(spark, series(1, 1, [float(d % 7) for d in range(60)]))))
     model = models.fit_gbt(features.feature_matrix(table), replace(models.HISTGB, rounds=3))
